@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
@@ -76,20 +76,24 @@ class MartStore:
         return {r.date for r in days}
 
     def write_days(self, name: str, df: DataFrame, start: dt.date, end: dt.date) -> None:
-        """Replace the days ``[start, end]`` of a mart with ``df`` (rows outside are an error)."""
+        """Replace the days ``[start, end]`` of a mart with the rows of ``df`` in that range."""
         schema = schemas.MART_SCHEMAS[name]
         before = self.stored_days(name, start, end)
         rows = df.select(schema.fieldNames()).where(F.col("date").between(F.lit(start), F.lit(end)))
+        # The days present in the result are observed while it is written; the
+        # set has at most one entry per day of the range.
+        written = Observation(f"{name}-days")
         (
-            rows.hint("rebalance", F.col("date"))
+            rows.observe(written, F.collect_set("date").alias("days"))
+            .hint("rebalance", F.col("date"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("date")
             .parquet(self.path(name))
         )
-        after = self.stored_days(name, start, end)
+        present = set(written.get.get("days") or [])
         data_schema = StructType([f for f in schema.fields if f.name != "date"])
-        for day in sorted(before - after):
+        for day in sorted(before - present):
             # Overwriting a day's partition with no rows removes its stale rows.
             self._empty(data_schema).write.mode("overwrite").parquet(
                 f"{self.path(name)}/date={day.isoformat()}"
