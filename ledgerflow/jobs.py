@@ -15,12 +15,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerflow import schemas
 from ledgerflow.operators import movements, payloads, quality
-from ledgerflow.plans import pipeline, questions
+from ledgerflow.operators.cleaning import clean_rows
+from ledgerflow.plans import ingest, pipeline, questions
 from ledgerflow.plans.marts import MartPlan
 from ledgerflow.plans.store import MartStore
 from ledgerflow.session import new_run_dir
-from ledgerflow.sources.tables import BaseTables, read_table
+from ledgerflow.sources import snapshots
+from ledgerflow.sources.tables import BaseTables, read_table, table_path
 
 # Default reporting month and day of the bundled jobs.
 MONTH_START = dt.date(2024, 3, 1)
@@ -260,3 +263,92 @@ def payload_counts(spark, source_dir) -> DataFrame:
 def craft_headcount(spark, source_dir) -> DataFrame:
     return payloads.craft_headcount(read_table(spark, source_dir, "api_payloads"))
 
+
+
+# -- snapshot loads --------------------------------------------------------------
+
+
+def _lines(spark, source_dir) -> DataFrame:
+    return read_table(spark, source_dir, "snapshot_lines")
+
+
+def _load(spark, source_dir, table, target) -> DataFrame:
+    users = None if table == "users" else read_table(spark, source_dir, "users")
+    folder = target or new_run_dir(spark, f"load-{table}")
+    return ingest.load_snapshot(_lines(spark, source_dir), table, users, folder).rows
+
+
+def ingest_user_snapshot(spark, source_dir, target=None) -> DataFrame:
+    """Distinct user ids of the landed users files (written only when clean)."""
+    return _load(spark, source_dir, "users", target)
+
+
+def ingest_deposit_snapshot(spark, source_dir, target=None) -> DataFrame:
+    """Distinct typed rows of the landed deposit files (written only when clean)."""
+    return _load(spark, source_dir, "deposit", target)
+
+
+def ingest_withdrawal_snapshot(spark, source_dir, target=None) -> DataFrame:
+    """Distinct typed rows of the landed withdrawals files (written only when clean)."""
+    return _load(spark, source_dir, "withdrawals", target)
+
+
+def ingest_event_snapshot(spark, source_dir, target=None) -> DataFrame:
+    """Distinct typed rows of the landed user_events files (written only when clean)."""
+    return _load(spark, source_dir, "user_events", target)
+
+
+def initial_load(spark, source_dir, target=None) -> DataFrame:
+    """Load users first, then the three facts; one summary row per table."""
+    folder = target or new_run_dir(spark, "initial-load")
+    return ingest.initial_load(
+        spark, _lines(spark, source_dir), read_table(spark, source_dir, "users"), folder
+    )
+
+
+def landing_violations(spark, source_dir) -> DataFrame:
+    """Every landed line that would fail its load, with the reason."""
+    return ingest.landing_violations(_lines(spark, source_dir), read_table(spark, source_dir, "users"))
+
+
+def snapshot_preview(spark, source_dir) -> DataFrame:
+    """The first ten data lines of each landed file, raw."""
+    return snapshots.preview(_lines(spark, source_dir))
+
+
+def export_clean_csv(spark, source_dir, target=None) -> DataFrame:
+    """Cleaned deposit rows written as headered CSV, read back with the deposit schema."""
+    folder = target or new_run_dir(spark, "export-deposit-csv")
+    ingest.export_csv(clean_rows(read_table(spark, source_dir, "deposit")), folder)
+    return ingest.read_csv(spark, folder, schemas.DEPOSIT)
+
+
+def _copy_table(spark, source_dir, table, folder) -> None:
+    read_table(spark, source_dir, table).write.mode("overwrite").parquet(table_path(folder, table))
+
+
+def append_landing_batch(spark, source_dir, target=None) -> DataFrame:
+    """A copy of deposit with the landed deposit rows appended once."""
+    folder = target or new_run_dir(spark, "append-deposit")
+    if target is None:
+        _copy_table(spark, source_dir, "deposit", folder)
+    after, _conflicts = ingest.append_landing_batch(spark, folder, _lines(spark, source_dir), "deposit")
+    return after
+
+
+def merge_transaction_snapshot(spark, source_dir, target=None) -> DataFrame:
+    """A copy of withdrawals with the landed withdrawals snapshot merged in by id."""
+    folder = target or new_run_dir(spark, "merge-withdrawals")
+    if target is None:
+        _copy_table(spark, source_dir, "withdrawals", folder)
+    try:
+        return ingest.merge_snapshot(spark, folder, _lines(spark, source_dir), "withdrawals")
+    except ingest.AmbiguousSnapshot:
+        stored = spark.read.schema(schemas.WITHDRAWALS).parquet(table_path(folder, "withdrawals"))
+        return stored.where(stored.id.isNotNull()).distinct()
+
+
+def late_affected_days(spark, source_dir) -> DataFrame:
+    """Days whose marts the landed batch changes."""
+    t = _tables(spark, source_dir)
+    return ingest.late_affected_days(_lines(spark, source_dir), t.deposit, t.withdrawals, t.user_events)
