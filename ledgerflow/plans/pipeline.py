@@ -40,6 +40,27 @@ def build_range(store: MartStore, tables: BaseTables, start: dt.date, end: dt.da
     store.write_days("login_stats", plan.login_stats(), start, end)
 
 
+def build_days(store: MartStore, tables: BaseTables, days: list[dt.date]) -> None:
+    """Rebuild the marts for a set of days (one plan over their span; only those days written)."""
+    if not days:
+        return
+    days = sorted(set(days))
+    start, end = days[0], days[-1]
+    if len(days) == (end - start).days + 1:
+        build_range(store, tables, start, end)
+        return
+    store.create_missing()
+    known = store.write_currencies(movements.currencies(tables.deposit, tables.withdrawals))
+    plan = MartPlan(tables, start, end).sized()
+    store.write_day_set("movement_stats", plan.movement_stats(), days)
+    stored_ms = store.read("movement_stats").where(F.col("date").isin(days))
+    store.write_day_set("user_balance", plan.user_balance(stored_ms), days)
+    store.write_day_set("currency_balance", plan.currency_balance(stored_ms, known), days)
+    stored_ub = store.read("user_balance").where(F.col("date").isin(days))
+    store.write_day_set("user_status", plan.user_status(stored_ub), days)
+    store.write_day_set("login_stats", plan.login_stats(), days)
+
+
 def stored_counts(store: MartStore, start: dt.date, end: dt.date) -> DataFrame:
     """Rows stored per (mart, date) over the range, 0 for a day without rows."""
     return reduce(

@@ -18,6 +18,7 @@ times the number of days.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -29,17 +30,22 @@ from ledgerflow.operators.calendar import calendar
 
 
 class MartStore:
-    """A folder of date-partitioned marts plus the ``currencies`` dimension."""
+    """A folder of date-partitioned tables: by default the marts and ``currencies``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``tables`` maps each stored table's name to its schema, which must hold a
+    ``date`` column; it defaults to the five marts.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, tables: dict[str, StructType] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.schemas = dict(schemas.MART_SCHEMAS if tables is None else tables)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
-        schema = schemas.MART_SCHEMAS.get(name, schemas.CURRENCIES)
+        schema = self.schemas.get(name, schemas.CURRENCIES)
         try:
             self.spark.read.schema(schema).parquet(self.path(name))
         except AnalysisException:
@@ -49,7 +55,7 @@ class MartStore:
     def create_missing(self) -> list[str]:
         """Create every absent mart as an empty, date-partitioned table."""
         created = []
-        for name, schema in schemas.MART_SCHEMAS.items():
+        for name, schema in self.schemas.items():
             if not self.exists(name):
                 self._empty(schema).write.mode("append").partitionBy("date").parquet(self.path(name))
                 created.append(name)
@@ -59,8 +65,8 @@ class MartStore:
         return self.spark.createDataFrame([], schema)
 
     def read(self, name: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
-        """A stored mart, optionally limited to ``[start, end]`` (partition pruning)."""
-        schema = schemas.MART_SCHEMAS[name]
+        """A stored table, optionally limited to ``[start, end]`` (partition pruning)."""
+        schema = self.schemas[name]
         df = self.spark.read.schema(schema).parquet(self.path(name))
         if start is not None:
             df = df.where(F.col("date") >= F.lit(start))
@@ -68,6 +74,10 @@ class MartStore:
             df = df.where(F.col("date") <= F.lit(end))
         return df.select(schema.fieldNames())
 
+    def read_days(self, name: str, days: list[dt.date]) -> DataFrame:
+        """The stored rows of the given days only (partition pruning)."""
+        return self.read(name).where(F.col("date").isin(list(days)))
+
     def stored_days(self, name: str, start: dt.date, end: dt.date) -> set[dt.date]:
         """Days of ``[start, end]`` that have a partition with rows."""
         if not self.exists(name):
@@ -76,28 +86,22 @@ class MartStore:
         return {r.date for r in days}
 
     def write_days(self, name: str, df: DataFrame, start: dt.date, end: dt.date) -> None:
-        """Replace the days ``[start, end]`` of a mart with the rows of ``df`` in that range."""
-        schema = schemas.MART_SCHEMAS[name]
-        before = self.stored_days(name, start, end)
-        rows = df.select(schema.fieldNames()).where(F.col("date").between(F.lit(start), F.lit(end)))
-        # The days present in the result are observed while it is written; the
-        # set has at most one entry per day of the range.
-        written = Observation(f"{name}-days")
-        (
-            rows.observe(written, F.collect_set("date").alias("days"))
-            .hint("rebalance", F.col("date"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("date")
-            .parquet(self.path(name))
-        )
-        present = set(written.get.get("days") or [])
-        data_schema = StructType([f for f in schema.fields if f.name != "date"])
-        for day in sorted(before - present):
-            # Overwriting a day's partition with no rows removes its stale rows.
-            self._empty(data_schema).write.mode("overwrite").parquet(
-                f"{self.path(name)}/date={day.isoformat()}"
-            )
+        """Replace the days ``[start, end]`` of a table with the rows of ``df`` in that range."""
+        in_range = F.col("date").between(F.lit(start), F.lit(end))
+        self._replace(name, df.where(in_range), self.stored_days(name, start, end))
+
+    def write_day_set(self, name: str, df: DataFrame, days: list[dt.date]) -> None:
+        """Replace the given days of a table with the rows of ``df`` on those days."""
+        if not days:
+            return
+        before = set()
+        if self.exists(name):
+            before = {r.date for r in self.read_days(name, days).select("date").distinct().collect()}
+        self._replace(name, df.where(F.col("date").isin(list(days))), before)
+
+    def _replace(self, name: str, rows: DataFrame, before: set[dt.date]) -> None:
+        schema = self.schemas[name]
+        replace_partitions(rows.select(schema.fieldNames()), self.path(name), "date", before)
 
     def write_currencies(self, currencies: DataFrame) -> DataFrame:
         """Overwrite the currency dimension, sorted, and return it as stored."""
@@ -115,3 +119,30 @@ class MartStore:
         return days.join(F.broadcast(per_day), "date", "left").select(
             F.lit(name).alias("mart"), "date", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")
         )
+
+
+def replace_partitions(rows: DataFrame, path: str, column: str, before: set) -> None:
+    """Replace partitions of a table partitioned by ``column`` with ``rows``.
+
+    Dynamic overwrite replaces the partitions present in ``rows``; each value of
+    ``before`` (partitions stored before, which the caller means to replace)
+    that is absent from ``rows`` has its partition overwritten with no rows.
+    The values present are observed while writing; there is at most one per
+    partition being replaced.
+    """
+    written = Observation(f"partitions-{uuid.uuid4().hex[:8]}")
+    (
+        rows.observe(written, F.collect_set(column).alias("values"))
+        .hint("rebalance", F.col(column))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(column)
+        .parquet(path)
+    )
+    present = set(written.get.get("values") or [])
+    data_schema = StructType([f for f in rows.schema.fields if f.name != column])
+    empty = rows.sparkSession.createDataFrame([], data_schema)
+    for value in sorted(set(before) - present):
+        text = value.isoformat() if hasattr(value, "isoformat") else str(value)
+        # Overwriting a partition with no rows removes its stale rows.
+        empty.write.mode("overwrite").parquet(f"{path}/{column}={text}")
