@@ -44,8 +44,7 @@ def _store(spark: SparkSession, purpose: str, target: str | None) -> MartStore:
 
 def _stored_mart(spark, source_dir, mart, start, end, target) -> DataFrame:
     store = _store(spark, mart, target)
-    pipeline.build_range(store, _tables(spark, source_dir), start, end)
-    return store.read(mart, start, end)
+    return pipeline.build_mart(store, _tables(spark, source_dir), mart, start, end)
 
 
 def movement_stats(spark, source_dir, start=MONTH_START, end=MONTH_END, target=None) -> DataFrame:
@@ -103,6 +102,12 @@ def rerun_day(spark, source_dir, day=REPORT_DAY, target=None) -> DataFrame:
     return pipeline.rerun_day(_store(spark, "rerun", target), _tables(spark, source_dir), day)
 
 
+def mart_surrogate_ids(spark, source_dir, start=MONTH_START, end=MONTH_END, target=None) -> DataFrame:
+    """The range's movement_stats rows stored with consecutive ids above those stored."""
+    store = _store(spark, "numbered", target)
+    return pipeline.number_movement_stats(store, _tables(spark, source_dir), start, end)
+
+
 def user_day_profile(spark, source_dir, start=MONTH_START, end=MONTH_END) -> DataFrame:
     """One wide row per user and day: totals, status and logins."""
     return MartPlan(_tables(spark, source_dir), start, end).sized().user_day_profile()

@@ -5,14 +5,17 @@ range in one plan per mart and replaces exactly the range's partitions. A
 daily run is a backfill of one day. The order matters only where one mart
 reads another: ``movement_stats`` is written first and read back by the two
 balance marts, and ``user_status`` reads the stored ``user_balance``, so no
-aggregate is computed twice. The currency dimension is refreshed on every
-run, so a currency that first appears later still gets its rows.
+aggregate is computed twice; independent marts are written concurrently.
+The currency dimension is refreshed on every run, so a currency that first
+appears later still gets its rows. Mart tables that a run leaves absent
+(an empty first ``movement_stats``) are created empty.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -20,24 +23,79 @@ from pyspark.sql import functions as F
 
 from ledgerflow import schemas
 from ledgerflow.functions.columns import check_range
-from ledgerflow.operators import movements
+from ledgerflow.operators import movements, surrogate
 from ledgerflow.plans.marts import MartPlan
 from ledgerflow.plans.store import MartStore
 from ledgerflow.sources.tables import BaseTables
 
 
 def build_range(store: MartStore, tables: BaseTables, start: dt.date, end: dt.date) -> None:
-    """Build and store the five marts and the currency dimension for ``[start, end]``."""
+    """Build and store the five marts and the currency dimension for ``[start, end]``.
+
+    ``movement_stats`` is written first; the three marts that follow read it
+    (or nothing stored) and run as concurrent Spark jobs, ``user_status``
+    after the ``user_balance`` it reads.
+    """
     check_range(start, end)
-    store.create_missing()
     known = store.write_currencies(movements.currencies(tables.deposit, tables.withdrawals))
     plan = MartPlan(tables, start, end).sized()
     store.write_days("movement_stats", plan.movement_stats(), start, end)
     stored_ms = store.read("movement_stats", start, end)
-    store.write_days("user_balance", plan.user_balance(stored_ms), start, end)
-    store.write_days("currency_balance", plan.currency_balance(stored_ms, known), start, end)
-    store.write_days("user_status", plan.user_status(store.read("user_balance", start, end)), start, end)
-    store.write_days("login_stats", plan.login_stats(), start, end)
+
+    def balances_and_status() -> None:
+        store.write_days("user_balance", plan.user_balance(stored_ms), start, end)
+        stored_ub = store.read("user_balance", start, end)
+        store.write_days("user_status", plan.user_status(stored_ub), start, end)
+
+    _run_concurrently(
+        balances_and_status,
+        lambda: store.write_days("currency_balance", plan.currency_balance(stored_ms, known), start, end),
+        lambda: store.write_days("login_stats", plan.login_stats(), start, end),
+    )
+    store.create_missing()
+
+
+def _run_concurrently(*steps) -> None:
+    """Run independent write steps as concurrent jobs; re-raise the first failure."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        for future in [pool.submit(step) for step in steps]:
+            future.result()
+
+
+def build_mart(store: MartStore, tables: BaseTables, mart: str, start: dt.date, end: dt.date) -> DataFrame:
+    """Build and store one mart for ``[start, end]``; returns its stored rows of the range.
+
+    Marts derived from ``movement_stats`` compute it within their own plan;
+    ``currency_balance`` refreshes the currency dimension first.
+    """
+    check_range(start, end)
+    plan = MartPlan(tables, start, end)
+    if mart in ("user_balance", "user_status", "login_stats"):
+        plan = plan.sized()
+    if mart == "currency_balance":
+        known = store.write_currencies(movements.currencies(tables.deposit, tables.withdrawals))
+        result = plan.currency_balance(currencies=known)
+    else:
+        result = getattr(plan, mart)()
+    store.write_days(mart, result, start, end)
+    return store.read(mart, start, end)
+
+
+NUMBERED_MOVEMENTS = "movement_stats_numbered"
+
+
+def number_movement_stats(
+    store: MartStore, tables: BaseTables, start: dt.date, end: dt.date
+) -> DataFrame:
+    """Store the range's ``movement_stats`` rows with ids above every id already stored."""
+    check_range(start, end)
+    top = 0
+    if store.exists(NUMBERED_MOVEMENTS):
+        top = store.read(NUMBERED_MOVEMENTS).agg(F.max("id")).collect()[0][0] or 0
+    rows = MartPlan(tables, start, end).movement_stats()
+    numbered = surrogate.with_ids(rows, ["user_id", "currency"], start_after=top)
+    store.write_days(NUMBERED_MOVEMENTS, numbered, start, end)
+    return store.read(NUMBERED_MOVEMENTS, start, end)
 
 
 def build_days(store: MartStore, tables: BaseTables, days: list[dt.date]) -> None:
@@ -49,16 +107,22 @@ def build_days(store: MartStore, tables: BaseTables, days: list[dt.date]) -> Non
     if len(days) == (end - start).days + 1:
         build_range(store, tables, start, end)
         return
-    store.create_missing()
     known = store.write_currencies(movements.currencies(tables.deposit, tables.withdrawals))
     plan = MartPlan(tables, start, end).sized()
     store.write_day_set("movement_stats", plan.movement_stats(), days)
     stored_ms = store.read("movement_stats").where(F.col("date").isin(days))
-    store.write_day_set("user_balance", plan.user_balance(stored_ms), days)
-    store.write_day_set("currency_balance", plan.currency_balance(stored_ms, known), days)
-    stored_ub = store.read("user_balance").where(F.col("date").isin(days))
-    store.write_day_set("user_status", plan.user_status(stored_ub), days)
-    store.write_day_set("login_stats", plan.login_stats(), days)
+
+    def balances_and_status() -> None:
+        store.write_day_set("user_balance", plan.user_balance(stored_ms), days)
+        stored_ub = store.read("user_balance").where(F.col("date").isin(days))
+        store.write_day_set("user_status", plan.user_status(stored_ub), days)
+
+    _run_concurrently(
+        balances_and_status,
+        lambda: store.write_day_set("currency_balance", plan.currency_balance(stored_ms, known), days),
+        lambda: store.write_day_set("login_stats", plan.login_stats(), days),
+    )
+    store.create_missing()
 
 
 def stored_counts(store: MartStore, start: dt.date, end: dt.date) -> DataFrame:

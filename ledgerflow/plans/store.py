@@ -39,6 +39,7 @@ class MartStore:
     def __init__(self, spark: SparkSession, root: str, tables: dict[str, StructType] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.default_layout = tables is None
         self.schemas = dict(schemas.MART_SCHEMAS if tables is None else tables)
 
     def path(self, name: str) -> str:
@@ -52,11 +53,15 @@ class MartStore:
             return False
         return True
 
-    def create_missing(self) -> list[str]:
-        """Create every absent mart as an empty, date-partitioned table."""
+    def create_missing(self, names: list[str] | None = None) -> list[str]:
+        """Create each absent table (by default the five marts, or every table of a
+        custom store) as an empty, date-partitioned table."""
+        if names is None:
+            names = list(schemas.MARTS) if self.default_layout else list(self.schemas)
         created = []
-        for name, schema in self.schemas.items():
+        for name in names:
             if not self.exists(name):
+                schema = self.schemas[name]
                 self._empty(schema).write.mode("append").partitionBy("date").parquet(self.path(name))
                 created.append(name)
         return created

@@ -113,15 +113,21 @@ USER_STATUS = _schema(
     ("status", StringType()),
 )
 
+MOVEMENT_STATS_NUMBERED = StructType(
+    [StructField("id", LongType(), True)] + list(MOVEMENT_STATS.fields)
+)
+
 MART_SCHEMAS: dict[str, StructType] = {
     "movement_stats": MOVEMENT_STATS,
     "user_balance": USER_BALANCE,
     "currency_balance": CURRENCY_BALANCE,
     "login_stats": LOGIN_STATS,
     "user_status": USER_STATUS,
+    "movement_stats_numbered": MOVEMENT_STATS_NUMBERED,
 }
 
-# The five daily marts, in the order a run builds them: movement_stats first,
+# The five daily marts (``movement_stats_numbered`` is the optional copy of
+# movement_stats with surrogate ids), in the order a run builds them: movement_stats first,
 # because the two balance marts are derived from it.
 MARTS = ("movement_stats", "user_balance", "currency_balance", "login_stats", "user_status")
 
