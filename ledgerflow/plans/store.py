@@ -70,8 +70,13 @@ class MartStore:
         return self.spark.createDataFrame([], schema)
 
     def read(self, name: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
-        """A stored table, optionally limited to ``[start, end]`` (partition pruning)."""
+        """A stored table, optionally limited to ``[start, end]`` (partition pruning).
+
+        A table not written yet reads as empty.
+        """
         schema = self.schemas[name]
+        if not self.exists(name):
+            return self._empty(schema)
         df = self.spark.read.schema(schema).parquet(self.path(name))
         if start is not None:
             df = df.where(F.col("date") >= F.lit(start))

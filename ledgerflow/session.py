@@ -45,10 +45,14 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def cut_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+    """Materialise ``df`` as a Parquet table in the shared folder and read it back.
 
-    Used where a job reads and then overwrites the same stored table, and
-    where a long plan would otherwise be recomputed after a lost executor.
+    Used where a job reads and then overwrites the same stored table, where a
+    result feeds several writes, and where a long plan would otherwise be
+    recomputed after a lost executor. Unlike ``checkpoint()`` on an uncached
+    frame, this computes the plan once.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_run_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -79,8 +79,6 @@ class DailyStreamState:
         self.spark = spark
         self.raw = MartStore(spark, f"{root}/raw", RAW_TABLES)
         self.out = MartStore(spark, f"{root}/out", OUTPUT_TABLES)
-        self.raw.create_missing()
-        self.out.create_missing()
 
     def merge_raw(self, name: str, rows: DataFrame) -> list[dt.date]:
         """Append the rows (with ``date``) not yet stored to a raw store; returns the days touched.
