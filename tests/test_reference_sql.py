@@ -49,18 +49,21 @@ def same_rows(got: list[tuple], want: list[tuple]) -> None:
         assert all(_close(a, b) for a, b in zip(g, w)), (g, w)
 
 
-@pytest.fixture(scope="module")
-def sf_dir(data_dir):
-    return os.path.join(data_dir, "sf0.01")
+_CONNECTIONS: dict[str, duckdb.DuckDBPyConnection] = {}
 
 
-@pytest.fixture(scope="module")
-def con(sf_dir):
-    return duck(sf_dir)
+def connection(folder: str) -> duckdb.DuckDBPyConnection:
+    if folder not in _CONNECTIONS:
+        _CONNECTIONS[folder] = duck(folder)
+    return _CONNECTIONS[folder]
 
 
+# "odd" is a small copy of the tables with extra NULLs, repeated rows and keys.
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(reference_sql.BY_JOB))
-def test_job_matches_reference_sql(spark, sf_dir, con, name):
+def test_job_matches_reference_sql(spark, data_dir, folder, name):
+    sf_dir = os.path.join(data_dir, folder)
+    con = connection(sf_dir)
     df = getattr(jobs, name)(spark, sf_dir)
     want_cur = con.execute(reference_sql.BY_JOB[name])
     want_cols = [d[0] for d in want_cur.description]
