@@ -76,7 +76,10 @@ def currencies_refresh(spark, source_dir, target=None) -> DataFrame:
     """Rebuild the currency dimension and return it as stored."""
     tables = _tables(spark, source_dir)
     store = _store(spark, "currencies", target)
-    return store.write_currencies(movements.currencies(tables.deposit, tables.withdrawals))
+    return store.write_currencies(
+        movements.currencies(tables.deposit, tables.withdrawals),
+        movements.null_currency_rows(tables.deposit, tables.withdrawals),
+    )
 
 
 def daily_marts_run(spark, source_dir, day=REPORT_DAY, target=None) -> DataFrame:

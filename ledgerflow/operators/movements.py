@@ -101,3 +101,13 @@ def currencies(deposit: DataFrame, withdrawals: DataFrame) -> DataFrame:
         .where(F.col("currency").isNotNull())
         .distinct()
     )
+
+
+def null_currency_rows(deposit: DataFrame, withdrawals: DataFrame) -> DataFrame:
+    """Per table, rows whose currency is NULL (left out of the currency dimension)."""
+    def count(df: DataFrame, name: str) -> DataFrame:
+        return df.agg(F.count_if(F.col("currency").isNull()).alias("rows")).select(
+            F.lit(name).alias("table_name"), "rows"
+        )
+
+    return count(deposit, "deposit").unionByName(count(withdrawals, "withdrawals"))

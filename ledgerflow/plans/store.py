@@ -113,10 +113,16 @@ class MartStore:
         schema = self.schemas[name]
         replace_partitions(rows.select(schema.fieldNames()), self.path(name), "date", before)
 
-    def write_currencies(self, currencies: DataFrame) -> DataFrame:
-        """Overwrite the currency dimension, sorted, and return it as stored."""
+    def write_currencies(self, currencies: DataFrame, null_rows: DataFrame | None = None) -> DataFrame:
+        """Overwrite the currency dimension, sorted, and return it as stored.
+
+        ``null_rows`` optionally holds the per-table count of rows with a NULL
+        currency, which cannot be a member; it is stored beside the dimension.
+        """
         path = self.path("currencies")
         currencies.orderBy(F.asc_nulls_last("currency")).write.mode("overwrite").parquet(path)
+        if null_rows is not None:
+            null_rows.write.mode("overwrite").parquet(self.path("currencies_null_rows"))
         return self.read_currencies()
 
     def read_currencies(self) -> DataFrame:
