@@ -195,6 +195,16 @@ def flow_reconciliation(spark, source_dir, start=MONTH_START, end=MONTH_END) ->
     return questions.flow_reconciliation(_tables(spark, source_dir), start, end)
 
 
+def first_activity_day(spark, source_dir) -> DataFrame:
+    """Each user's first money-movement day and first login day."""
+    return questions.first_activity(_tables(spark, source_dir))
+
+
+def dormant_users(spark, source_dir, day=REPORT_DAY, idle_days=30) -> DataFrame:
+    """Users who moved money before but not in the last ``idle_days`` days."""
+    return questions.dormant_users(_tables(spark, source_dir), day, idle_days)
+
+
 def near_miss_logins(spark, source_dir) -> DataFrame:
     return questions.near_miss_logins(read_table(spark, source_dir, "user_events"))
 

@@ -303,6 +303,60 @@ def flow_reconciliation(tables: BaseTables, start: dt.date, end: dt.date) -> Dat
     return fill_days(per_day, start, end, zeros)
 
 
+def first_activity(tables: BaseTables) -> DataFrame:
+    """Per user in the dimension: first day with a valid movement and first login day.
+
+    The users table carries no sign-up date; these two days are the nearest
+    stand-ins. Either is NULL for a user who never moved money or logged in.
+    """
+    def first_day(tx: DataFrame) -> DataFrame:
+        return tx.where(on_days(None, None) & valid_amount()).select("user_id", day_of().alias("d"))
+
+    moved = (
+        first_day(tables.deposit).unionByName(first_day(tables.withdrawals))
+        .groupBy("user_id")
+        .agg(F.min("d").alias("first_movement_day"))
+    )
+    logged = (
+        tables.user_events.where(is_login() & on_days(None, None))
+        .groupBy("user_id")
+        .agg(F.min(day_of()).alias("first_login_day"))
+    )
+    return (
+        cleaning.distinct_users(tables.users)
+        .join(moved, "user_id", "left")
+        .join(logged, "user_id", "left")
+        .select("user_id", "first_movement_day", "first_login_day")
+    )
+
+
+def dormant_users(tables: BaseTables, day: dt.date, idle_days: int = 30) -> DataFrame:
+    """Users who moved money before but not in the ``idle_days`` days ending on ``day``.
+
+    Returns ``user_id``, ``last_active_day`` and ``days_idle`` (days from the
+    last active day to ``day``), a win-back list. Only users in the dimension
+    count; activity after ``day`` is ignored.
+    """
+    def days_of(tx: DataFrame) -> DataFrame:
+        return tx.where(on_days(None, day) & valid_amount()).select("user_id", day_of().alias("d"))
+
+    last = (
+        days_of(tables.deposit).unionByName(days_of(tables.withdrawals))
+        .groupBy("user_id")
+        .agg(F.max("d").alias("last_active_day"))
+    )
+    cutoff = day - dt.timedelta(days=idle_days - 1)
+    return (
+        _known(last, tables.users)
+        .where(F.col("last_active_day") < F.lit(cutoff))
+        .select(
+            "user_id",
+            "last_active_day",
+            F.datediff(F.lit(day), F.col("last_active_day")).cast("bigint").alias("days_idle"),
+        )
+    )
+
+
 def near_miss_logins(events: DataFrame) -> DataFrame:
     """Event names that are ``login`` only after trimming and lower-casing, with row counts."""
     name = F.col("event_name")

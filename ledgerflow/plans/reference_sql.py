@@ -336,6 +336,29 @@ UNDATED_TRANSACTIONS = " UNION ALL ".join(
     for t in ("deposit", "withdrawals")
 )
 
+FIRST_ACTIVITY_DAY = f"""
+SELECT u.user_id,
+  (SELECT MIN(CAST(event_timestamp AS DATE)) FROM (
+     SELECT user_id, event_timestamp FROM deposit WHERE {_VALID}
+     UNION ALL SELECT user_id, event_timestamp FROM withdrawals WHERE {_VALID}) t
+   WHERE t.user_id = u.user_id) AS first_movement_day,
+  (SELECT MIN(CAST(event_timestamp AS DATE)) FROM ({_LOGINS}) l WHERE l.user_id = u.user_id) AS first_login_day
+FROM ({_USERS}) u"""
+
+DORMANT_USERS = f"""
+SELECT user_id, last_active_day,
+       CAST(DATE '2024-03-15' - last_active_day AS BIGINT) AS days_idle
+FROM (
+  SELECT user_id, MAX(CAST(event_timestamp AS DATE)) AS last_active_day FROM (
+    SELECT user_id, event_timestamp FROM deposit WHERE {_VALID}
+    UNION ALL SELECT user_id, event_timestamp FROM withdrawals WHERE {_VALID}) t
+  WHERE CAST(event_timestamp AS DATE) <= DATE '2024-03-15' AND user_id IN ({_USERS})
+  GROUP BY user_id
+) x WHERE last_active_day < DATE '2024-02-15'"""
+
+SNAPSHOT_PREVIEW = """
+SELECT file_name, line_no, line FROM snapshot_lines WHERE line_no BETWEEN 2 AND 11"""
+
 # Every statement above, by the name of the job whose result it states.
 BY_JOB: dict[str, str] = {
     "movement_stats": MOVEMENT_STATS,
@@ -374,4 +397,7 @@ BY_JOB: dict[str, str] = {
     "length_violations": LENGTH_VIOLATIONS,
     "excluded_amount_rows": EXCLUDED_AMOUNT_ROWS,
     "undated_transactions": UNDATED_TRANSACTIONS,
+    "first_activity_day": FIRST_ACTIVITY_DAY,
+    "dormant_users": DORMANT_USERS,
+    "snapshot_preview": SNAPSHOT_PREVIEW,
 }
