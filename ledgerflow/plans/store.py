@@ -18,6 +18,7 @@ times the number of days.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -29,6 +30,9 @@ from ledgerflow import schemas
 from ledgerflow.operators.calendar import calendar
 
 
+_DAY_DIR = re.compile(r"/date=(\d{4}-\d{2}-\d{2})/")
+
+
 class MartStore:
     """A folder of date-partitioned tables: by default the marts and ``currencies``.
 
@@ -89,11 +93,19 @@ class MartStore:
         return self.read(name).where(F.col("date").isin(list(days)))
 
     def stored_days(self, name: str, start: dt.date, end: dt.date) -> set[dt.date]:
-        """Days of ``[start, end]`` that have a partition with rows."""
+        """Days of ``[start, end]`` that have a partition, from the file listing alone."""
+        return {d for d in self._listed_days(name) if start <= d <= end}
+
+    def _listed_days(self, name: str) -> set[dt.date]:
         if not self.exists(name):
             return set()
-        days = self.read(name, start, end).select("date").distinct().collect()
-        return {r.date for r in days}
+        files = self.spark.read.schema(self.schemas[name]).parquet(self.path(name)).inputFiles()
+        days = set()
+        for f in files:
+            found = _DAY_DIR.search(f)
+            if found:
+                days.add(dt.date.fromisoformat(found.group(1)))
+        return days
 
     def write_days(self, name: str, df: DataFrame, start: dt.date, end: dt.date) -> None:
         """Replace the days ``[start, end]`` of a table with the rows of ``df`` in that range."""
@@ -104,9 +116,7 @@ class MartStore:
         """Replace the given days of a table with the rows of ``df`` on those days."""
         if not days:
             return
-        before = set()
-        if self.exists(name):
-            before = {r.date for r in self.read_days(name, days).select("date").distinct().collect()}
+        before = self._listed_days(name) & set(days)
         self._replace(name, df.where(F.col("date").isin(list(days))), before)
 
     def _replace(self, name: str, rows: DataFrame, before: set[dt.date]) -> None:
