@@ -2,14 +2,24 @@
 
 Files are read as they land (``readStream.text`` with ``wholetext``, one row
 per file, split into numbered lines), parsed and checked as in the snapshot
-loads. A line's verdict can depend on lines of other files: a second,
-different row for an id makes every line of that id a ``repeated_id``
-violation. So the parsed lines are kept in a store partitioned by a hash
-bucket of the id, and each micro-batch re-judges only the buckets it touched:
-all lines of an id share a bucket, so the verdict of every line in a bucket
-can be decided from that bucket alone. The clean rows and the quarantine are
-partitioned the same way and replaced bucket by bucket, so a restart or a
-replayed file changes nothing.
+loads. Most checks look at one line; ``repeated_id`` does not: a second,
+different row for an id makes every line of that id a violation, including
+lines that arrived, and were loaded as clean, in earlier micro-batches.
+
+State, all under one root folder and written per micro-batch ``N``:
+
+* ``clean/batch_id=N`` and ``quarantine/batch_id=N``: the batch's lines by
+  verdict. A replayed batch overwrites its own folders, so it adds nothing.
+* ``rows/bucket=K/batch_id=N``: the distinct typed rows with an id, by a hash
+  bucket of the id. A batch reads only the buckets of its own ids to find
+  which of them now carry two different rows.
+* ``retracted/batch_id=N``: ids that became repeated in batch ``N``. Their
+  earlier clean lines are copied into ``quarantine/batch_id=N`` and are left
+  out when the clean table is read.
+
+Work per batch follows the batch and the index buckets it touches, never a
+rewrite of earlier lines. Each landed line ends in exactly one of the clean
+rows and the quarantine; blank and all-empty lines in neither.
 """
 
 from __future__ import annotations
@@ -18,15 +28,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from ledgerflow import schemas
-from ledgerflow.plans.store import replace_partitions
 from ledgerflow.session import cut_lineage
 from ledgerflow.sources import snapshots
 
-# Buckets of the id hash; a micro-batch rewrites the buckets its lines touch.
+# Hash buckets of the id index. A batch reads the buckets its ids fall in, so
+# more buckets mean less of the index read per batch; size it to the history.
 ID_BUCKETS = 64
 
+_QUARANTINE_SCHEMA = "file_name STRING, line_no BIGINT, line STRING, reasons ARRAY<STRING>"
+
 
 def _bucket(buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col("id")), F.lit(buckets)).cast("int")
@@ -39,36 +52,67 @@ def _read(spark: SparkSession, path: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def _line_schema(table: str) -> str:
+    typed = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.BASE_TABLES[table].fields)
+    return f"file_name STRING, line_no BIGINT, line STRING, {typed}"
+
+
 def quarantine_batch(
     root: str, table: str, known_users: DataFrame | None, buckets: int
 ) -> Callable:
+    names = snapshots.FIELDS[table]
+    line_schema = _line_schema(table)
+
     def process(files: DataFrame, batch_id: int) -> None:
         spark = files.sparkSession
-        lines = snapshots.numbered_lines(files)
-        parsed = snapshots.parse_lines(lines, table).withColumn("bucket", _bucket(buckets))
-        parsed = cut_lineage(parsed)
-        touched = sorted(r.bucket for r in parsed.select("bucket").distinct().collect())
-        if not touched:
-            return
-        store_path = f"{root}/lines"
-        stored = _read(spark, store_path, parsed.schema).where(F.col("bucket").isin(touched))
-        merged = cut_lineage(
-            stored.unionByName(parsed).dropDuplicates(["file_name", "line_no", "line"])
-        )
-        replace_partitions(merged, store_path, "bucket", set())
-        current = _read(spark, store_path, parsed.schema).where(F.col("bucket").isin(touched))
-        checked = cut_lineage(
-            snapshots.check_parsed(current.drop("bucket"), table, known_users).withColumn(
-                "bucket", _bucket(buckets)
+        parsed = cut_lineage(snapshots.parse_lines(snapshots.numbered_lines(files), table))
+        newly = None
+        repeated_now = None
+        if "id" in names:
+            keyed = parsed.where(F.col("id").isNotNull()).withColumn("bucket", _bucket(buckets))
+            touched = sorted(r.bucket for r in keyed.select("bucket").distinct().collect())
+            index_schema = StructType(
+                list(schemas.BASE_TABLES[table].fields)
+                + [StructField("bucket", IntegerType()), StructField("batch_id", LongType())]
+            )
+            earlier = (
+                _read(spark, f"{root}/rows", index_schema)
+                .where(F.col("bucket").isin(touched) & (F.col("batch_id") < F.lit(batch_id)))
+                .select(*names)
+                .distinct()
+            )
+            batch_rows = keyed.select(*names).distinct()
+            (
+                batch_rows.subtract(earlier)
+                .withColumn("bucket", _bucket(buckets))
+                .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("bucket", "batch_id")
+                .parquet(f"{root}/rows")
+            )
+            seen = earlier.join(batch_rows.select("id").distinct(), "id", "left_semi")
+            repeated_now = cut_lineage(
+                seen.unionByName(batch_rows).distinct().groupBy("id").count().where(F.col("count") >= 2).select("id")
+            )
+            repeated_before = seen.groupBy("id").count().where(F.col("count") >= 2).select("id")
+            newly = cut_lineage(repeated_now.join(repeated_before, "id", "left_anti"))
+
+        checked = snapshots.check_parsed(parsed, table, known_users, repeated_ids=repeated_now)
+        clean = checked.where(F.size("reasons") == 0).select("file_name", "line_no", "line", *names)
+        bad = checked.where(F.size("reasons") > 0).select("file_name", "line_no", "line", "reasons")
+        if newly is not None:
+            # Earlier clean lines of ids that became repeated move to the quarantine.
+            earlier_clean = _read(spark, f"{root}/clean", line_schema + ", batch_id BIGINT").where(
+                F.col("batch_id") < F.lit(batch_id)
+            )
+            moved = earlier_clean.join(newly, "id", "left_semi").select(
+                "file_name", "line_no", "line", F.array(F.lit("repeated_id")).alias("reasons")
             )
-        )
-        names = snapshots.FIELDS[table]
-        clean = checked.where(F.size("reasons") == 0).select(*names, "bucket").distinct()
-        bad = checked.where(F.size("reasons") > 0).select(
-            "file_name", "line_no", "line", "reasons", "bucket"
-        )
-        replace_partitions(clean, f"{root}/clean", "bucket", set(touched))
-        replace_partitions(bad, f"{root}/quarantine", "bucket", set(touched))
+            bad = bad.unionByName(moved)
+            newly.write.mode("overwrite").parquet(f"{root}/retracted/batch_id={batch_id}")
+        clean.write.mode("overwrite").parquet(f"{root}/clean/batch_id={batch_id}")
+        bad.write.mode("overwrite").parquet(f"{root}/quarantine/batch_id={batch_id}")
 
     return process
 
@@ -102,9 +146,15 @@ def run_quarantine_stream(
 
 
 def read_clean(spark: SparkSession, root: str, table: str = "deposit") -> DataFrame:
-    return _read(spark, f"{root}/clean", schemas.BASE_TABLES[table]).select(*snapshots.FIELDS[table]).distinct()
+    """The clean table: distinct typed rows of clean lines whose id never became repeated."""
+    names = snapshots.FIELDS[table]
+    lines = _read(spark, f"{root}/clean", _line_schema(table))
+    if "id" in names:
+        retracted = _read(spark, f"{root}/retracted", "id BIGINT")
+        lines = lines.join(retracted, "id", "left_anti")
+    return lines.select(*names).distinct()
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    schema = "file_name STRING, line_no BIGINT, line STRING, reasons ARRAY<STRING>"
-    return _read(spark, f"{root}/quarantine", schema)
+    """Every quarantined line with its reasons."""
+    return _read(spark, f"{root}/quarantine", _QUARANTINE_SCHEMA)
