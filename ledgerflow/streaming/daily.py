@@ -28,6 +28,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
+from pyspark.sql.utils import AnalysisException
 
 from ledgerflow import schemas
 from ledgerflow.functions.columns import day_of, is_login, on_days, valid_amount
@@ -72,34 +73,64 @@ def stream_of(spark: SparkSession, folder: str, schema: StructType, max_files: i
     return reader.parquet(folder)
 
 
+def _month(col: str = "date") -> F.Column:
+    return F.trunc(F.col(col), "month")
+
+
 class DailyStreamState:
-    """The raw stores and the outputs of one streaming job, under one root folder."""
+    """The raw stores and the outputs of one streaming job, under one root folder.
+
+    Raw stores are append-only and partitioned by month, with rows sorted by
+    day inside each file, so reading a few days prunes to their months and the
+    Parquet statistics skip the other days. Outputs are partitioned by day,
+    because a batch replaces the days it touched.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.raw = MartStore(spark, f"{root}/raw", RAW_TABLES)
+        self.root = root
         self.out = MartStore(spark, f"{root}/out", OUTPUT_TABLES)
 
+    def _raw_path(self, name: str) -> str:
+        return f"{self.root}/raw/{name}"
+
+    def _raw(self, name: str) -> DataFrame:
+        schema = StructType(list(RAW_TABLES[name].fields) + [StructField("month", DateType())])
+        try:
+            return self.spark.read.schema(schema).parquet(self._raw_path(name))
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+
+    def read_raw_days(self, name: str, days: list[dt.date]) -> DataFrame:
+        months = sorted({d.replace(day=1) for d in days})
+        return (
+            self._raw(name)
+            .where(F.col("month").isin(months) & F.col("date").isin(list(days)))
+            .drop("month")
+        )
+
     def merge_raw(self, name: str, rows: DataFrame) -> list[dt.date]:
         """Append the rows (with ``date``) not yet stored to a raw store; returns the days touched.
 
-        Only the touched days of the store are read (partition pruning), and
-        rows already stored are skipped, so replaying a batch appends nothing.
+        Only the touched days of the store are read, and rows already stored
+        are skipped, so replaying a batch appends nothing.
         """
         rows = cut_lineage(rows.select(RAW_TABLES[name].fieldNames()).distinct())
         days = sorted(r.date for r in rows.select("date").distinct().collect())
         if days:
-            new = rows.subtract(self.raw.read_days(name, days))
+            new = rows.subtract(self.read_raw_days(name, days))
             (
-                new.hint("rebalance", F.col("date"))
+                new.withColumn("month", _month())
+                .repartition("month")
+                .sortWithinPartitions("date")
                 .write.mode("append")
-                .partitionBy("date")
-                .parquet(self.raw.path(name))
+                .partitionBy("month")
+                .parquet(self._raw_path(name))
             )
         return days
 
     def raw_days(self, name: str, days: list[dt.date]) -> DataFrame:
-        return self.raw.read_days(name, days).drop("date")
+        return self.read_raw_days(name, days).drop("date")
 
 
 def _valid_tx(batch: DataFrame, kind: str) -> DataFrame:
