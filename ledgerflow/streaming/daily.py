@@ -143,7 +143,12 @@ def _valid_tx(batch: DataFrame, kind: str) -> DataFrame:
     )
 
 
-def transaction_batch(state: DailyStreamState, users: DataFrame | None) -> Callable:
+TRANSACTION_OUTPUTS = ("movement_stats", "currency_flow", "active_users")
+
+
+def transaction_batch(
+    state: DailyStreamState, users: DataFrame | None, outputs: tuple[str, ...] = TRANSACTION_OUTPUTS
+) -> Callable:
     """The ``foreachBatch`` body of the transaction stream."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -156,10 +161,11 @@ def transaction_batch(state: DailyStreamState, users: DataFrame | None) -> Calla
             return
         dp, wd = state.raw_days("deposit", days), state.raw_days("withdrawals", days)
         ms = cut_lineage(movements.movement_stats(dp, wd))
-        state.out.write_day_set("movement_stats", ms, days)
-        flow = balances.currency_day_totals(ms)
-        state.out.write_day_set("currency_flow", flow, days)
-        if users is not None:
+        if "movement_stats" in outputs:
+            state.out.write_day_set("movement_stats", ms, days)
+        if "currency_flow" in outputs:
+            state.out.write_day_set("currency_flow", balances.currency_day_totals(ms), days)
+        if "active_users" in outputs and users is not None:
             active = (
                 ms.where(F.col("user_id").isNotNull())
                 .join(cleaning.distinct_users(users), "user_id", "left_semi")
@@ -182,9 +188,11 @@ def run_transaction_stream(
     users: DataFrame | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    outputs: tuple[str, ...] = TRANSACTION_OUTPUTS,
 ):
     """Keep ``movement_stats``, per-currency flows and active users current.
 
+    ``outputs`` names the tables to maintain (active users need ``users``).
     Reads both landing folders as one stream. With ``available_now`` the job
     processes what has landed and stops; otherwise it keeps running and the
     returned ``StreamingQuery`` is the caller's to stop.
@@ -199,7 +207,7 @@ def run_transaction_stream(
 
     stream = tagged(deposit_folder, "deposit").unionByName(tagged(withdrawals_folder, "withdrawals"))
     writer = (
-        stream.writeStream.foreachBatch(transaction_batch(state, users))
+        stream.writeStream.foreachBatch(transaction_batch(state, users, outputs))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
