@@ -8,8 +8,8 @@ lines that arrived, and were loaded as clean, in earlier micro-batches.
 
 State, all under one root folder and written per micro-batch ``N``:
 
-* ``clean/batch_id=N`` and ``quarantine/batch_id=N``: the batch's lines by
-  verdict. A replayed batch overwrites its own folders, so it adds nothing.
+* ``clean/batch_id=N`` and ``quarantine/batch_id=N``: the batch's lines, split
+  by outcome. A replayed batch overwrites its own folders, so it adds nothing.
 * ``rows/bucket=K/batch_id=N``: the distinct typed rows with an id, by a hash
   bucket of the id. A batch reads only the buckets of its own ids to find
   which of them now carry two different rows.
