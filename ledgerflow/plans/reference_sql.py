@@ -359,6 +359,40 @@ FROM (
 SNAPSHOT_PREVIEW = """
 SELECT file_name, line_no, line FROM snapshot_lines WHERE line_no BETWEEN 2 AND 11"""
 
+_USABLE = "json_valid(payload) AND json_type(payload) = 'OBJECT'"
+
+PAYLOAD_COUNTS = f"""
+SELECT payload_id, fetched_at, number, people,
+       CASE WHEN number IS NOT NULL AND people IS NOT NULL THEN number = people END AS agrees
+FROM (
+  SELECT payload_id, fetched_at,
+         CASE WHEN {_USABLE} THEN TRY_CAST(json_extract_string(payload, '$.number') AS INTEGER) END AS number,
+         CASE WHEN {_USABLE} AND json_type(payload, '$.people') = 'ARRAY'
+              THEN CAST(json_array_length(payload, '$.people') AS INTEGER) END AS people
+  FROM api_payloads
+) t"""
+
+_PEOPLE = f"""
+SELECT payload_id, CAST(generate_subscripts(items, 1) - 1 AS INTEGER) AS item, unnest(items) AS person
+FROM (
+  SELECT payload_id, json_extract(payload, '$.people[*]') AS items FROM api_payloads
+  WHERE {_USABLE} AND json_type(payload, '$.people') = 'ARRAY'
+) p"""
+
+PAYLOAD_ROSTER_MESSAGES = f"""
+SELECT payload_id, item, name, craft,
+       coalesce(name, 'null') || ' is currently in space flying on the ' || coalesce(craft, 'null')
+         || '! Hello! :)' AS message
+FROM (
+  SELECT payload_id, item, json_extract_string(person, '$.name') AS name,
+         json_extract_string(person, '$.craft') AS craft
+  FROM ({_PEOPLE}) x
+) y"""
+
+CRAFT_HEADCOUNT = f"""
+SELECT payload_id, json_extract_string(person, '$.craft') AS craft, CAST(COUNT(*) AS BIGINT) AS people
+FROM ({_PEOPLE}) x GROUP BY 1, 2"""
+
 # Every statement above, by the name of the job whose result it states.
 BY_JOB: dict[str, str] = {
     "movement_stats": MOVEMENT_STATS,
@@ -400,4 +434,7 @@ BY_JOB: dict[str, str] = {
     "first_activity_day": FIRST_ACTIVITY_DAY,
     "dormant_users": DORMANT_USERS,
     "snapshot_preview": SNAPSHOT_PREVIEW,
+    "payload_counts": PAYLOAD_COUNTS,
+    "payload_roster_messages": PAYLOAD_ROSTER_MESSAGES,
+    "craft_headcount": CRAFT_HEADCOUNT,
 }
