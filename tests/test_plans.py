@@ -79,3 +79,15 @@ def test_active_users_agrees_with_status(plan):
     }
     for r in questions.active_users(plan.tables, START, END).collect():
         assert r.active_users == by_status.get(r.date, 0)
+
+
+@pytest.mark.parametrize("mart", ["movement_stats", "user_balance", "currency_balance", "login_stats"])
+def test_plan_does_not_grow_with_days(plan, mart):
+    one = MartPlan(plan.tables, START, START, plan.dense_partitions)
+    month = MartPlan(plan.tables, START, END, plan.dense_partitions)
+
+    def shape(p):
+        text = physical(getattr(p, mart)())
+        return sum(text.count(op) for op in ("Exchange", "Join", "Aggregate", "Window", "Generate"))
+
+    assert shape(one) == shape(month)
