@@ -22,6 +22,10 @@ from ledgerflow.operators.dense import dense_partitions
 from ledgerflow.sources.tables import BaseTables
 
 
+# Ranges up to this many days keep the user dimension's partitioning.
+SHORT_RANGE_DAYS = 7
+
+
 @dataclass
 class MartPlan:
     """Lazy mart builders for one range over one set of base tables."""
@@ -42,8 +46,13 @@ class MartPlan:
         return cleaning.distinct_users(self.tables.users)
 
     def sized(self) -> "MartPlan":
-        """The same plan with dense partitions sized from the user count (one small job)."""
-        if self.dense_partitions is not None:
+        """The same plan with dense partitions sized from the user count (one small job).
+
+        Up to a week of days, the user dimension's own partitions (sized by
+        adaptive execution) already hold few enough dense rows, so no count is
+        needed.
+        """
+        if self.dense_partitions is not None or self.days <= SHORT_RANGE_DAYS:
             return self
         spark = self.tables.users.sparkSession
         members = self.users().count()
