@@ -393,6 +393,11 @@ CRAFT_HEADCOUNT = f"""
 SELECT payload_id, json_extract_string(person, '$.craft') AS craft, CAST(COUNT(*) AS BIGINT) AS people
 FROM ({_PEOPLE}) x GROUP BY 1, 2"""
 
+INGEST_USER_SNAPSHOT = """
+SELECT DISTINCT split_part(line, ',', 1) AS user_id FROM snapshot_lines
+WHERE file_name LIKE 'landing/users/%' AND line_no > 1
+  AND trim(line) <> '' AND split_part(line, ',', 1) <> ''"""
+
 # Every statement above, by the name of the job whose result it states.
 BY_JOB: dict[str, str] = {
     "movement_stats": MOVEMENT_STATS,
@@ -437,4 +442,5 @@ BY_JOB: dict[str, str] = {
     "payload_counts": PAYLOAD_COUNTS,
     "payload_roster_messages": PAYLOAD_ROSTER_MESSAGES,
     "craft_headcount": CRAFT_HEADCOUNT,
+    "ingest_user_snapshot": INGEST_USER_SNAPSHOT,
 }
