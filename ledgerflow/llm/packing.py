@@ -31,8 +31,9 @@ END_ID = 1
 #: Pieces that one task packs, about.
 SHARE = 60_000
 #: Different chunks of text whose ids a task remembers.
-_REMEMBERED = 1_000_000
-_MARK = "\x00"
+_REMEMBERED = 1_500_000
+#: A word and ASCII punctuation after it.
+_WORD = re.compile(r"([^\W\d_]+)([!-/:-@\[-`{-~]*)")
 _CONTROLS = re.compile("[\x1c-\x1f]")
 _CHUNKS = re.compile(r"(?:\S|[\x1c-\x1f])+")
 #: Tries of the local search for each underfull sequence.
@@ -42,8 +43,8 @@ _TRIES = 200
 class ChunkEncoder:
     """Token ids of texts, encoding each distinct chunk between white space once.
 
-    Right for tokenizers that drop white space before splitting, so that no token
-    and no special string spans two chunks.
+    Right for tokenizers that drop white space, split letters from punctuation and
+    mark the ends of words, so that no token or special string spans two chunks.
     """
 
     def __init__(self, file: str) -> None:
@@ -51,21 +52,31 @@ class ChunkEncoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._known: dict[str, bytes] = {}
-        self._mark = self._ids([_MARK])[0]
+        size = self._tokenizer.get_vocab_size()
+        self._ends_word = np.array([str(self._tokenizer.id_to_token(i)).endswith("</w>") for i in range(size)])
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn_words(self, words: list[str]) -> None:
+        """Encode words of letters alone in one text; each ends with its only word-end token."""
+        (ids,) = self._ids([" ".join(words)])
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) == len(words):
+            data, bounds = ids.tobytes(), [0, *(4 * ends).tolist()]
+            self._known.update((w, data[a:b]) for w, a, b in zip(words, bounds, bounds[1:]))
+
     def _learn(self, chunks: list[str]) -> None:
-        """Encode the chunks in one text, with a mark between them where that is unambiguous."""
-        plain = [c for c in chunks if _MARK not in c]
-        ids = self._ids([f" {_MARK} ".join(plain)])[0]
-        marks = np.flatnonzero(ids == self._mark[0]) if len(self._mark) == 1 else ()
-        if len(marks) == len(plain) - 1:
-            data, bounds = ids.tobytes(), [-1, *marks.tolist(), len(ids)]
-            self._known.update((c, data[4 * a + 4 : 4 * b]) for c, a, b in zip(plain, bounds, bounds[1:]))
-        rest = [c for c in chunks if c not in self._known]
-        self._known.update(zip(rest, (i.tobytes() for i in self._ids(rest))))
+        """Encode new chunks; a word and the ASCII punctuation after it are encoded apart."""
+        known = self._known
+        parts = {c: m.groups() for c in chunks if (m := _WORD.fullmatch(c)) and m[1].isalpha()}
+        words = list({word for word, _ in parts.values()}.difference(known))
+        for at in range(0, len(words), 500):
+            self._learn_words(words[at : at + 500])
+        rest = {c for c in chunks if c not in parts} | {end for _, end in parts.values() if end} | set(words)
+        rest = [c for c in rest if c not in known]
+        known.update(zip(rest, (i.tobytes() for i in self._ids(rest))))
+        known.update((c, known[word] + known[end]) for c, (word, end) in parts.items() if end)
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
@@ -73,12 +84,21 @@ class ChunkEncoder:
             self._known = {}
         # str.split() also splits on four control characters that are not white space.
         chunked = [_CHUNKS.findall(t) if _CONTROLS.search(t) else t.split() for t in texts]
-        fresh = list(set().union(*chunked).difference(self._known))
-        for at in range(0, len(fresh), 5_000):
-            self._learn(fresh[at : at + 5_000])
+        fresh = [c for c in set().union(*chunked) if c not in self._known]
+        self._learn(fresh)
         return [b"".join(map(self._known.__getitem__, chunks)) for chunks in chunked]
 
 
+_encoders: dict[str, ChunkEncoder] = {}
+
+
+def _encoder(file: str) -> ChunkEncoder:
+    """One encoder per worker process, so that later tasks know the chunks of earlier ones."""
+    if file not in _encoders:
+        _encoders[file] = ChunkEncoder(file)
+    return _encoders[file]
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str, text_col: str, capacity: int, end_id: int) -> DataFrame:
     """``id_col, piece, start, length, ids_crc32`` of every document's pieces.
 
@@ -88,7 +108,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str, text_col: st
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = ChunkEncoder(tokenizer_file)
+        encode = _encoder(tokenizer_file)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
