@@ -15,6 +15,7 @@ from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
 from pathlib import Path
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 
 from ledgerflow.session import cut_lineage
@@ -31,7 +33,7 @@ END_ID = 1
 #: Pieces that one task packs, about.
 SHARE = 60_000
 #: Different chunks of text whose ids a task remembers.
-_REMEMBERED = 1_500_000
+_REMEMBERED = 600_000
 #: A word and ASCII punctuation after it.
 _WORD = re.compile(r"([^\W\d_]+)([!-/:-@\[-`{-~]*)")
 _CONTROLS = re.compile("[\x1c-\x1f]")
@@ -43,8 +45,9 @@ _TRIES = 200
 class ChunkEncoder:
     """Token ids of texts, encoding each distinct chunk between white space once.
 
-    Right for tokenizers that drop white space, split letters from punctuation and
-    mark the ends of words, so that no token or special string spans two chunks.
+    For byte-level vocabularies that compose and lower-case texts, drop white space,
+    split letters from punctuation and mark the ends of words: there no token or
+    special string spans two chunks.
     """
 
     def __init__(self, file: str) -> None:
@@ -52,6 +55,10 @@ class ChunkEncoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._known: dict[str, bytes] = {}
+        # Lower-case composed words need neither the normalizer nor the split pattern.
+        self._plain = Tokenizer.from_file(file)
+        self._plain.normalizer = None
+        self._plain.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
         size = self._tokenizer.get_vocab_size()
         self._ends_word = np.array([str(self._tokenizer.id_to_token(i)).endswith("</w>") for i in range(size)])
 
@@ -59,8 +66,11 @@ class ChunkEncoder:
         return [np.array(e.ids, "<u4") for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn_words(self, words: list[str]) -> None:
-        """Encode words of letters alone in one text; each ends with its only word-end token."""
-        (ids,) = self._ids([" ".join(words)])
+        """Encode lower-case words of letters alone in one text; each ends with its only word-end token."""
+        text = " ".join(words)
+        if not is_normalized("NFC", text):
+            return
+        ids = np.array(self._plain.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
         ends = np.flatnonzero(self._ends_word[ids]) + 1
         if len(ends) == len(words):
             data, bounds = ids.tobytes(), [0, *(4 * ends).tolist()]
@@ -69,23 +79,30 @@ class ChunkEncoder:
     def _learn(self, chunks: list[str]) -> None:
         """Encode new chunks; a word and the ASCII punctuation after it are encoded apart."""
         known = self._known
-        parts = {c: m.groups() for c in chunks if (m := _WORD.fullmatch(c)) and m[1].isalpha()}
+        parts = {}
+        for chunk in chunks:
+            if match := _WORD.fullmatch(chunk):
+                word, end = match.groups()
+                # A capital sigma lower-cases by its place in Python, but not in the vocabulary's library.
+                if (lower := word.lower()).isalpha() and "Σ" not in word:
+                    parts[chunk] = lower, end
         words = list({word for word, _ in parts.values()}.difference(known))
         for at in range(0, len(words), 500):
             self._learn_words(words[at : at + 500])
         rest = {c for c in chunks if c not in parts} | {end for _, end in parts.values() if end} | set(words)
         rest = [c for c in rest if c not in known]
         known.update(zip(rest, (i.tobytes() for i in self._ids(rest))))
-        known.update((c, known[word] + known[end]) for c, (word, end) in parts.items() if end)
+        known[""] = b""
+        known.update((c, known[word] + known[end]) for c, (word, end) in parts.items() if c != word)
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self._known) > _REMEMBERED:
-            self._known = {}
         # str.split() also splits on four control characters that are not white space.
         chunked = [_CHUNKS.findall(t) if _CONTROLS.search(t) else t.split() for t in texts]
-        fresh = [c for c in set().union(*chunked) if c not in self._known]
-        self._learn(fresh)
+        distinct = set().union(*chunked)
+        if len(self._known) > _REMEMBERED:  # the common chunks are among those at hand
+            self._known = {c: ids for c in distinct if (ids := self._known.get(c)) is not None}
+        self._learn([c for c in distinct if c not in self._known])
         return [b"".join(map(self._known.__getitem__, chunks)) for chunks in chunked]
 
 
