@@ -22,19 +22,19 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies; those without an id stay."""
     groups = simhash.near_duplicate_components(docs)
-    first = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["doc_id"]), "left_semi").dropDuplicates(["doc_id"])
+    first = groups.filter("doc_id = component_id").select("doc_id").distinct()
+    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.filter("doc_id is null")).select(docs.columns)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that occur elsewhere; documents of which nothing is left go."""
-    found = substrings.remove_repeated_passages(docs).filter("n_removed > 0")
-    cut = found.select("doc_id", F.col("kept_text").alias("rest"))
-    joined = docs.join(cut, docs["doc_id"].eqNullSafe(cut["doc_id"]), "left").filter("rest is null or rest <> ''")
-    columns = {"text": F.coalesce("rest", docs["text"]), "n_chars": F.coalesce(F.length("rest"), docs["n_chars"])}
-    return joined.select([columns.get(c, docs[c]).cast(docs.schema[c].dataType).alias(c) for c in docs.columns])
+    others = [c for c in docs.columns if c != "text"]
+    found = substrings.remove_repeated_passages(docs, carry=others).filter("n_removed < n_words or n_words = 0")
+    size = F.when(F.col("n_removed") > 0, F.length("kept_text")).otherwise(F.col("row.n_chars"))
+    columns = {"text": F.col("kept_text"), "n_chars": size.cast(docs.schema["n_chars"].dataType)}
+    return found.select([columns.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

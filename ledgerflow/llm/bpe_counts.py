@@ -17,6 +17,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.texts import limit_batches
+
 _REMEMBERED = 600_000
 _SPACE = r"\t-\r \x85\xa0  -     　"
 #: White space but the one space that belongs to the word after it, or a word with that space.
@@ -103,6 +105,8 @@ def with_token_count(docs: DataFrame, tokenizer_file: str, text_col: str = "text
     Null and empty texts have none. ``tokenizer_file`` must be readable on every executor.
     """
 
+    limit_batches(docs.sparkSession)
+
     @F.pandas_udf("long")
     def count(texts: pd.Series) -> pd.Series:
         if tokenizer_file not in _counters:

@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.texts import limit_batches
+
 #: Least Dice coefficient of a match.
 MIN_DICE = 0.8
 
@@ -122,6 +124,8 @@ def licence_matches(
     Null and empty texts hold none; repeated rows are reported as often as they occur.
     """
 
+    limit_batches(docs.sparkSession)
+
     @F.pandas_udf("array<struct<license:string,dice:double,passage:string>>")
     def scan(texts: pd.Series) -> pd.Series:
         match = LicenceMatcher(templates, min_dice).text

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.texts import WordHashes, as_bytes, covered
+from ledgerflow.llm.texts import WordHashes, as_bytes, covered, limit_batches
 from ledgerflow.session import cut_lineage
 
 WINDOW_WORDS = 8
@@ -165,6 +165,7 @@ def judge_documents(
     the ``TAIL`` quantile. Groups too small to fit keep their documents and have a
     null distance. Columns of ``docs`` named like a result are replaced.
     """
+    limit_batches(docs.sparkSession)
     results = [*COUNTS, "distance", "base_failed", "kept"]
     own = [c for c in (docs.columns if carry is None else carry) if c.lower() not in results]
     group = [f"group_{i}" for i in range(len(group_cols))]

@@ -26,6 +26,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 
+from ledgerflow.llm.texts import limit_batches
 from ledgerflow.session import cut_lineage
 
 CAPACITY = 4096
@@ -245,6 +246,7 @@ def pack_documents(
     ``capacity`` tokens without gaps. ``tokenizer_file`` must be readable on every
     executor. Repeated rows are packed as often as they occur.
     """
+    limit_batches(docs.sparkSession)
     pieces = cut_lineage(token_pieces(docs, str(tokenizer_file), id_col, text_col, capacity, end_id))
     shares = max(1, round(pieces.count() / SHARE))
 

@@ -17,7 +17,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.texts import as_bytes
+from ledgerflow.llm.texts import as_bytes, limit_batches
 
 FEATURES = (
     "words", "bytes_per_word", "lines", "repeated_lines", "distinct_words", "most_common_word",
@@ -50,6 +50,8 @@ def statistics(text: bytes) -> list[float]:
 def with_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Add ``statistics``, an array of the values of ``FEATURES``; null texts count as empty."""
 
+    limit_batches(docs.sparkSession)
+
     @F.pandas_udf("array<double>")
     def measured(texts: pd.Series) -> pd.Series:
         return texts.map(statistics)

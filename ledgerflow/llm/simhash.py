@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import connected_components
-from ledgerflow.llm.texts import as_bytes
+from ledgerflow.llm.texts import as_bytes, limit_batches
 from ledgerflow.session import cut_lineage
 
 SHINGLE_WORDS = 3
@@ -154,6 +154,7 @@ def near_duplicate_components(
     entry. Repeated rows each get a row. A null id takes part in linking but is
     never a component's smallest id, unless the component has no other.
     """
+    limit_batches(docs.sparkSession)
     rows = cut_lineage(with_fingerprint(docs.select(id_col, text_col), text_col, shingle_words).select(id_col, "fingerprint"))
     classes = rows.groupBy("fingerprint").agg(F.min(id_col).alias("first_id"))
     roots = connected_components(linked_fingerprints(classes.select("fingerprint"), max_bits))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.texts import WordHashes, covered, identified, same_document
+from ledgerflow.llm.texts import WordHashes, covered, identified, limit_batches, same_document
 from ledgerflow.session import cut_lineage
 
 WINDOW = 35
@@ -130,7 +130,7 @@ def _kept(texts: pd.Series, spans: pd.Series, window: int) -> pd.DataFrame:
             gone = covered(total, bounds[:, 0], bounds[:, 1] + window)
             words = [w for w, g in zip(words, gone.tolist()) if not g]
         kept = b" ".join(words)
-        out.append((total, total - len(words), kept.decode(), hashlib.sha256(kept).hexdigest()))
+        out.append((total, total - len(words), (kept if len(words) < total else text).decode(), hashlib.sha256(kept).hexdigest()))
     return pd.DataFrame(out, columns=["n_words", "n_removed", "kept_text", "kept_sha256"])
 
 
@@ -140,24 +140,29 @@ def remove_repeated_passages(
     text_col: str = "text",
     window: int = WINDOW,
     seed_words: int = SEED_WORDS,
+    carry: list[str] | None = None,
 ) -> DataFrame:
     """``id_col, n_words, n_removed, kept_text, kept_sha256`` per document.
 
+    With ``carry``, these columns of ``docs`` come along in a struct ``row``.
+
     A word is removed if some window of ``window`` consecutive words over it occurs
     anywhere else in the corpus, in the same document too; every occurrence goes,
-    judged on the texts as given. ``kept_text`` joins the remaining words with
-    single spaces. Null and blank texts have no words. Repeated rows count as
+    judged on the texts as given. ``kept_text`` is the remaining words joined with
+    single spaces, or the text itself if it keeps all; ``kept_sha256`` is the digest of
+    the joined words in either case. Null and blank texts have no words. Repeated rows count as
     further occurrences and each get a row. Equality of passages is that of 64-bit
     hashes over all their words.
     """
-    texts = identified(docs, id_col, text_col)
+    limit_batches(docs.sparkSession)
+    texts = identified(docs, id_col, text_col, carry or [])
     texts = texts.withColumn("text", F.col("text").cast("binary"))
-    runs = cut_lineage(_seed_runs(texts, window, seed_words))
+    runs = cut_lineage(_seed_runs(texts.drop("row"), window, seed_words))
     marked = cut_lineage(_marked(runs))
 
     # Both joins below read one shuffle of the texts.
     beside = lambda found: texts.join(found, same_document(texts, found), "left")
-    windows = _open_windows(beside(marked).select(texts["id"], texts["text_hash"], "text", "runs"), window)
+    windows = _open_windows(beside(marked).select(*[texts[c] for c in texts.columns], "runs"), window)
     again = windows.join(_repeated(windows, "hash"), "hash")
     spans = marked.select("id", "text_hash", F.explode(F.filter("runs", lambda r: r["whole"])).alias("run")).select(
         "id", "text_hash", "run.first", "run.last"
@@ -169,5 +174,8 @@ def remove_repeated_passages(
     def kept(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
         return _kept(texts, spans, window)
 
-    result = beside(spans).select(texts["id"].alias(id_col), kept("text", "spans").alias("kept"))
-    return result.select(id_col, "kept.*")
+    # Evaluated once, even where a caller filters on its result.
+    kept = kept.asNondeterministic()
+    row = [texts["row"]] if carry else []
+    result = beside(spans).select(texts["id"].alias(id_col), *row, kept("text", "spans").alias("kept"))
+    return result.select(id_col, *(["row"] if carry else []), "kept.*")

@@ -6,11 +6,15 @@ space and the characters 0x09-0x0D, and ``bytes.lower()`` lower-cases A-Z only.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+MAX_BATCH_ROWS = 1000
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 _BASE = 0x9E3779B97F4A7C15  # odd, hence invertible modulo 2**64
 _INVERSE = pow(_BASE, -1, 2**64)
 
@@ -21,14 +25,23 @@ def as_bytes(column: str | Column) -> Column:
     return F.coalesce(column, F.lit("")).cast("binary")
 
 
-def identified(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send Python workers few texts at once, so that long texts fit in memory."""
+    if int(spark.conf.get(_BATCH_ROWS)) not in range(1, MAX_BATCH_ROWS + 1):
+        spark.conf.set(_BATCH_ROWS, MAX_BATCH_ROWS)
+
+
+def identified(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", carry: Sequence[str] = ()) -> DataFrame:
     """``id, text_hash, text``: the key under which results are joined back to their rows.
 
+    Columns to ``carry`` along are in a further struct ``row``.
+
     Rows that repeat both id and text are the same document and get the same
     result, so a join on the key never mixes up or multiplies rows.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    return docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    row = [F.struct(*carry).alias("row")] if carry else []
+    return docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"), text.alias("text"), *row)
 
 
 def same_document(left: DataFrame, right: DataFrame) -> Column:

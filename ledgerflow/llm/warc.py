@@ -19,6 +19,8 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.texts import limit_batches
+
 #: Payloads with fewer bytes are always stored in full.
 MIN_REVISIT_BYTES = 100
 #: Payload bytes in one archive, about.
@@ -113,6 +115,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     smallest id is stored as a response and the others as revisits of it; rows that
     repeat that id are responses as well. Null payloads are stored as empty.
     """
+    limit_batches(pages.sparkSession)
     size = pages.agg(F.sum(F.octet_length(F.coalesce(F.col(payload_col), F.lit(""))))).first()[0] or 0
     records = plan_records(pages, id_col, url_col, payload_col)
     archives = records.repartition(size // ARCHIVE_BYTES + 1)

@@ -17,7 +17,7 @@ def expected_rows(rows, window):
             if counts[tuple(words[i : i + window])] > 1:
                 gone.update(range(i, i + window))
         kept = " ".join(w for i, w in enumerate(words) if i not in gone)
-        yield row[0], len(words), len(gone), kept, hashlib.sha256(kept.encode()).hexdigest()
+        yield row[0], len(words), len(gone), kept if gone else row[1] or "", hashlib.sha256(kept.encode()).hexdigest()
 
 
 @pytest.mark.parametrize(("window", "seed"), [(35, 5), (35, 6), (14, 7)])
