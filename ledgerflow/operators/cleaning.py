@@ -18,8 +18,8 @@ def dedup_rows(df: DataFrame) -> DataFrame:
 
 
 def drop_all_null_rows(df: DataFrame) -> DataFrame:
-    """Remove rows that are NULL in every column; partly NULL rows stay."""
-    return df.dropna(how="all")
+    """Remove rows that are NULL in every column; partly NULL rows and NaN stay."""
+    return df.where(~all_null(df))
 
 
 def clean_rows(df: DataFrame) -> DataFrame:

@@ -1,9 +1,8 @@
 """Stored roster API responses: parse, flatten and summarise.
 
 A payload is a JSON object ``{"message", "number", "people": [{"name",
-"craft"}]}`` stored as text, one per fetch. Parsing uses ``from_json`` with a
-fixed schema, so malformed, truncated or rate-limited payloads become NULL
-fields instead of failing the job; flattening is a ``posexplode`` in the same
+"craft"}]}`` stored as text, one per fetch. Malformed, truncated or rate-limited
+payloads parse to NULL instead of failing the job; flattening is a ``posexplode`` in the same
 stage, with no shuffle.
 """
 
@@ -12,23 +11,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Top-level fields kept as raw JSON text, so a field of an unexpected type
-# does not void the rest of the payload.
-_TOP = "STRUCT<number: STRING, people: STRING>"
-_PEOPLE = "ARRAY<STRUCT<name: STRING, craft: STRING>>"
-
 # The greeting appended to each person's line.
 GREETING = "Hello! :)"
 
 
 def parsed(payloads: DataFrame) -> DataFrame:
-    """``payload_id``, ``fetched_at``, the raw ``number`` and ``people`` texts."""
-    top = F.from_json(F.col("payload"), _TOP)
+    """``payload_id``, ``fetched_at``, the announced ``number`` and the list ``people``.
+
+    Each list item stays a value of its own, so an odd one costs no other. Brackets
+    around the payload make text after its closing brace a parse error.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]")))
+    alone = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
     return payloads.select(
         "payload_id",
         "fetched_at",
-        top.getField("number").alias("_number"),
-        top.getField("people").alias("_people"),
+        F.when(alone, F.try_variant_get(wrapped, "$[0].number", "int")).alias("number"),
+        F.when(alone, F.try_variant_get(wrapped, "$[0].people", "array<variant>")).alias("people"),
     )
 
 
@@ -36,15 +35,13 @@ def people(payloads: DataFrame) -> DataFrame:
     """One row per listed person and fetch: ``payload_id``, ``item``, ``name``, ``craft``.
 
     Payloads that are NULL, do not parse or have no list give no rows; a person
-    listed twice gives two rows.
+    listed twice gives two rows, an item that is no object a row without name and craft.
     """
-    items = F.from_json(F.col("_people"), _PEOPLE)
-    usable = parsed(payloads).where(F.json_array_length(F.col("_people")).isNotNull())
-    return usable.select("payload_id", F.posexplode(items).alias("item", "person")).select(
+    return parsed(payloads).select("payload_id", F.posexplode("people").alias("item", "person")).select(
         "payload_id",
         F.col("item").cast("int").alias("item"),
-        F.col("person.name").alias("name"),
-        F.col("person.craft").alias("craft"),
+        F.try_variant_get("person", "$.name", "string").alias("name"),
+        F.try_variant_get("person", "$.craft", "string").alias("craft"),
     )
 
 
@@ -62,13 +59,12 @@ def roster_messages(payloads: DataFrame, greeting: str = GREETING) -> DataFrame:
 
 def head_counts(payloads: DataFrame) -> DataFrame:
     """Per fetch: the announced ``number``, the list length and whether they agree."""
-    p = parsed(payloads)
-    number = F.expr("try_cast(_number AS INT)")
-    listed = F.json_array_length(F.col("_people"))
-    return p.select(
+    number = F.col("number")
+    listed = F.when(F.col("people").isNotNull(), F.size("people"))
+    return parsed(payloads).select(
         "payload_id",
         "fetched_at",
-        number.alias("number"),
+        "number",
         listed.alias("people"),
         F.when(number.isNotNull() & listed.isNotNull(), number == listed).alias("agrees"),
     )
