@@ -121,8 +121,7 @@ class DailyStreamState:
             new = rows.subtract(self.read_raw_days(name, days))
             (
                 new.withColumn("month", _month())
-                .repartition("month")
-                .sortWithinPartitions("date")
+                .hint("rebalance", "month")
                 .write.mode("append")
                 .partitionBy("month")
                 .parquet(self._raw_path(name))
