@@ -14,11 +14,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow import schemas
 from ledgerflow.operators import movements, payloads, quality
 from ledgerflow.operators.cleaning import clean_rows
-from ledgerflow.plans import ingest, pipeline, questions
+from ledgerflow.plans import accounts, ingest, mart_questions, pipeline, questions
 from ledgerflow.plans.marts import MartPlan
 from ledgerflow.plans.store import MartStore
 from ledgerflow.session import new_run_dir
@@ -370,3 +371,49 @@ def late_affected_days(spark, source_dir) -> DataFrame:
     """Days whose marts the landed batch changes."""
     t = _tables(spark, source_dir)
     return ingest.late_affected_days(_lines(spark, source_dir), t.deposit, t.withdrawals, t.user_events)
+
+
+# -- accounts, and questions answered from stored marts -------------------------
+
+
+def running_balance(spark, source_dir) -> DataFrame:
+    """Each account's balance per currency after every day with movement."""
+    t = _tables(spark, source_dir)
+    return accounts.running_balance(t.deposit, t.withdrawals)
+
+
+def currency_mix_by_user(spark, source_dir, start=MONTH_START, end=MONTH_END) -> DataFrame:
+    """Each user's share of the amount deposited in each currency."""
+    return accounts.currency_mix(_tables(spark, source_dir).deposit, start, end)
+
+
+def hot_account_report(spark, source_dir, k=10) -> DataFrame:
+    """The accounts holding the most rows per table and day."""
+    return accounts.hot_accounts(_tables(spark, source_dir), k)
+
+
+def monthly_retention(spark, source_dir) -> DataFrame:
+    """Users still active in the months after their first movement."""
+    return accounts.monthly_retention(_tables(spark, source_dir))
+
+
+def withdrawal_last_login(spark, source_dir) -> DataFrame:
+    """Every withdrawal with the latest login before it."""
+    t = _tables(spark, source_dir)
+    return accounts.withdrawal_last_login(t.withdrawals, t.user_events)
+
+
+def mart_daily_answers(spark, source_dir, start=MONTH_START, end=MONTH_END, currency="mxn", target=None) -> DataFrame:
+    """The day-level questions, answered from marts stored for the range."""
+    store = _store(spark, "daily-answers", target)
+    pipeline.build_range(store, _tables(spark, source_dir), start, end)
+    return mart_questions.daily_answers(store, start, end, currency)
+
+
+def mart_user_answers(spark, source_dir, start=dt.date(2024, 3, 8), end=REPORT_DAY, n=5, target=None) -> DataFrame:
+    """The user-level questions, answered from stored marts; movements are stored for all history."""
+    store, tables = _store(spark, "user-answers", target), _tables(spark, source_dir)
+    first = tables.deposit.unionByName(tables.withdrawals, allowMissingColumns=True).agg(F.min("event_timestamp").cast("date")).first()[0]
+    pipeline.build_mart(store, tables, "movement_stats", min(first or start, start), end)
+    pipeline.build_mart(store, tables, "login_stats", start, end)
+    return mart_questions.user_answers(store, start, end, n)

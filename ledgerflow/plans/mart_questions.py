@@ -83,3 +83,35 @@ def amount_deposited(store: MartStore, currency: str, day: dt.date) -> DataFrame
         .agg(F.coalesce(F.sum("amount_dp_total"), F.lit(0.0)).alias("amount"))
         .select(F.lit(currency).alias("currency"), F.lit(day).alias("date"), "amount")
     )
+
+
+def daily_answers(store: MartStore, start: dt.date, end: dt.date, currency: str) -> DataFrame:
+    """Per day: active users, currencies moved each way and the amount deposited in ``currency``."""
+    def moved(side: str) -> F.Column:
+        return F.count_if((F.col(f"num_{side}_total") > 0) | (F.col(f"amount_{side}_total") > 0))
+
+    asked = F.when(F.col("currency") == F.lit(currency), F.col("amount_dp_total"))
+    flows = store.read("currency_balance", start, end).groupBy("date").agg(
+        moved("dp").alias("currencies_deposited"),
+        moved("wd").alias("currencies_withdrawn"),
+        F.coalesce(F.sum(asked), F.lit(0.0)).alias("amount_deposited"),
+    )
+    zeros = {"currencies_deposited": 0, "currencies_withdrawn": 0, "amount_deposited": 0.0}
+    return active_users(store, start, end).join(fill_days(flows, start, end, zeros), "date")
+
+
+def user_answers(store: MartStore, start: dt.date, end: dt.date, n: int = 5) -> DataFrame:
+    """Per user: deposits so far, latest login and logins in the range.
+
+    Needs ``movement_stats`` for all history through ``end`` and ``login_stats`` for the range.
+    """
+    deposited = (F.col("num_dp") > 0) | (F.col("total_amount_dp") > 0)
+    deposits = store.read("movement_stats", None, end).groupBy("user_id").agg(
+        F.bool_or(deposited).alias("has_deposited"), F.sum("num_dp").alias("num_deposits")
+    )
+    users = last_login(store, end).join(logins_between(store, start, end), "user_id").join(deposits, "user_id", "left")
+    count = F.coalesce("num_deposits", F.lit(0))
+    return users.select(
+        "user_id", F.coalesce("has_deposited", F.lit(False)).alias("has_deposited"), count.alias("num_deposits"),
+        (count > n).alias("frequent"), "last_login", "num_login",
+    )
