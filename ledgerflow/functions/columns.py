@@ -77,11 +77,3 @@ def check_range(start: dt.date, end: dt.date) -> None:
     """Reject a range whose start is after its end (``sequence`` would count down)."""
     if start > end:
         raise ValueError(f"start {start} is after end {end}")
-
-
-def as_date(value: dt.date | str) -> dt.date:
-    if isinstance(value, dt.datetime):
-        return value.date()
-    if isinstance(value, dt.date):
-        return value
-    return dt.date.fromisoformat(value)

@@ -13,9 +13,9 @@ the sparse side is aggregated first and the dense rows are generated last:
 3. each member row is expanded with ``explode(sequence(start, end))`` and
    looks its day up in the map.
 
-No cross join is used and the dense rows are never shuffled before they are
-written; they stay partitioned by member, so a per-member window (the running
-``last_login``) needs only a local sort.
+No cross join is used. The dense rows stay partitioned by member, so a per-member
+window (the running ``last_login``) needs only a local sort; storing them by date
+then shuffles them once.
 """
 
 from __future__ import annotations

@@ -24,10 +24,10 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 from ledgerflow import schemas
 from ledgerflow.operators.calendar import calendar
+from ledgerflow.sources.tables import read_if_present
 
 
 _DAY_DIR = re.compile(r"/date=(\d{4}-\d{2}-\d{2})/")
@@ -51,11 +51,7 @@ class MartStore:
 
     def exists(self, name: str) -> bool:
         schema = self.schemas.get(name, schemas.CURRENCIES)
-        try:
-            self.spark.read.schema(schema).parquet(self.path(name))
-        except AnalysisException:
-            return False
-        return True
+        return read_if_present(self.spark, self.path(name), schema) is not None
 
     def create_missing(self, names: list[str] | None = None) -> list[str]:
         """Create each absent table (by default the five marts, or every table of a

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def read_if_present(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is none; any other failure is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The Parquet table at ``path``, empty if none has been written yet."""
+    found = read_if_present(spark, path, schema)
+    return spark.createDataFrame([], schema) if found is None else found
+
+
 @dataclass(frozen=True)
 class BaseTables:
     """The four raw snapshots the mart jobs read."""

@@ -28,13 +28,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
-from pyspark.sql.utils import AnalysisException
 
 from ledgerflow import schemas
 from ledgerflow.functions.columns import day_of, is_login, on_days, valid_amount
 from ledgerflow.operators import balances, cleaning, logins, movements
 from ledgerflow.plans.store import MartStore
 from ledgerflow.session import cut_lineage
+from ledgerflow.sources.tables import read_or_empty
 
 
 def with_date(schema: StructType) -> StructType:
@@ -96,10 +96,7 @@ class DailyStreamState:
 
     def _raw(self, name: str) -> DataFrame:
         schema = StructType(list(RAW_TABLES[name].fields) + [StructField("month", DateType())])
-        try:
-            return self.spark.read.schema(schema).parquet(self._raw_path(name))
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+        return read_or_empty(self.spark, self._raw_path(name), schema)
 
     def read_raw_days(self, name: str, days: list[dt.date]) -> DataFrame:
         months = sorted({d.replace(day=1) for d in days})

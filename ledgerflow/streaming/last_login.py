@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerflow import schemas
 from ledgerflow.functions.columns import is_login, on_days
 from ledgerflow.streaming.daily import stream_of
+from ledgerflow.sources.tables import read_or_empty
 
 UPDATES_SCHEMA = "user_id STRING, last_login TIMESTAMP_NTZ, batch_id BIGINT"
 
@@ -54,8 +55,5 @@ def run_last_login_stream(
 
 def read_last_login(spark: SparkSession, root: str) -> DataFrame:
     """The latest login per user, as maintained by the stream."""
-    try:
-        updates = spark.read.schema(UPDATES_SCHEMA).parquet(f"{root}/updates")
-    except Exception:
-        return spark.createDataFrame([], "user_id STRING, last_login TIMESTAMP_NTZ")
+    updates = read_or_empty(spark, f"{root}/updates", UPDATES_SCHEMA)
     return updates.groupBy("user_id").agg(F.max("last_login").alias("last_login"))

@@ -33,6 +33,7 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 from ledgerflow import schemas
 from ledgerflow.session import cut_lineage
 from ledgerflow.sources import snapshots
+from ledgerflow.sources.tables import read_or_empty
 
 # Hash buckets of the id index. A batch reads the buckets its ids fall in, so
 # more buckets mean less of the index read per batch; size it to the history.
@@ -45,13 +46,6 @@ def _bucket(buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col("id")), F.lit(buckets)).cast("int")
 
 
-def _read(spark: SparkSession, path: str, schema) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
-
-
 def _line_schema(table: str) -> str:
     typed = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.BASE_TABLES[table].fields)
     return f"file_name STRING, line_no BIGINT, line STRING, {typed}"
@@ -76,7 +70,7 @@ def quarantine_batch(
                 + [StructField("bucket", IntegerType()), StructField("batch_id", LongType())]
             )
             earlier = (
-                _read(spark, f"{root}/rows", index_schema)
+                read_or_empty(spark, f"{root}/rows", index_schema)
                 .where(F.col("bucket").isin(touched) & (F.col("batch_id") < F.lit(batch_id)))
                 .select(*names)
                 .distinct()
@@ -103,7 +97,7 @@ def quarantine_batch(
         bad = checked.where(F.size("reasons") > 0).select("file_name", "line_no", "line", "reasons")
         if newly is not None:
             # Earlier clean lines of ids that became repeated move to the quarantine.
-            earlier_clean = _read(spark, f"{root}/clean", line_schema + ", batch_id BIGINT").where(
+            earlier_clean = read_or_empty(spark, f"{root}/clean", line_schema + ", batch_id BIGINT").where(
                 F.col("batch_id") < F.lit(batch_id)
             )
             moved = earlier_clean.join(newly, "id", "left_semi").select(
@@ -148,13 +142,13 @@ def run_quarantine_stream(
 def read_clean(spark: SparkSession, root: str, table: str = "deposit") -> DataFrame:
     """The clean table: distinct typed rows of clean lines whose id never became repeated."""
     names = snapshots.FIELDS[table]
-    lines = _read(spark, f"{root}/clean", _line_schema(table))
+    lines = read_or_empty(spark, f"{root}/clean", _line_schema(table))
     if "id" in names:
-        retracted = _read(spark, f"{root}/retracted", "id BIGINT")
+        retracted = read_or_empty(spark, f"{root}/retracted", "id BIGINT")
         lines = lines.join(retracted, "id", "left_anti")
     return lines.select(*names).distinct()
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Every quarantined line with its reasons."""
-    return _read(spark, f"{root}/quarantine", _QUARANTINE_SCHEMA)
+    return read_or_empty(spark, f"{root}/quarantine", _QUARANTINE_SCHEMA)
