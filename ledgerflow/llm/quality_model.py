@@ -22,7 +22,7 @@ from ledgerflow.llm.texts import as_bytes, limit_batches
 FEATURES = (
     "words", "bytes_per_word", "lines", "repeated_lines", "distinct_words", "most_common_word",
     "capitals", "digits", "symbols", "bars", "stops", "exclamations", "other_punctuation", "non_ascii", "longest_word",
-)
+)
 TREES, DEPTH, BINS = 20, 4, 64
 
 _SYMBOLS = np.frombuffer(b"#$%&*<>=@\\^_`{}~+", np.uint8)
@@ -44,7 +44,7 @@ def statistics(text: bytes) -> list[float]:
         float(n), size / n, len(lines) / n, 1 - len(set(lines)) / len(lines), len(distinct) / n, max(distinct.values()) / n,
         each[65:91].sum() / size, each[48:58].sum() / size, each[_SYMBOLS].sum() / n, each[124] / n, each[46] / n, each[33] / n,
         each[_PUNCTUATION].sum() / n, each[128:].sum() / size, float(max(map(len, words))),
-    ]
+    ]
 
 
 def with_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:

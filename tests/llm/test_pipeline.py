@@ -1,8 +1,8 @@
+import random
+
 import corpus_pipeline
 from tests.llm.rows import documents, sentence
 
-import random
-
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, row string"
 
 
@@ -15,7 +15,7 @@ def test_stages_take_effect_on_odd_rows(spark, tmp_path):
         (100, clean), (101, clean),
         (102, " ".join(sentence(chance, 100) + shared)), (103, " ".join(shared + sentence(chance, 100))),
         (104, " ".join(sentence(chance, 50) + item + sentence(chance, 50))), (105, "too short"),
-    ]]
+    ]]
     spark.createDataFrame([(1, " ".join(item))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     docs = spark.createDataFrame(rows, COLUMNS)
     left = []
