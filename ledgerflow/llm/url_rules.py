@@ -94,7 +94,8 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, rules: list[tuple[str, str
     sets = urls.select(url_tokens(F.col("host"), F.col("path")).alias("set")).distinct()
     hits = sets.select("set", F.explode("set").alias("token")).join(mined, "token").filter(F.size(F.array_except("tokens", "set")) == 0)
     best = F.max_by(F.struct(F.col("rule_id").alias("mined_rule"), "confidence"), F.struct("confidence", "support", "rule_id"))
-    verdicts = hits.groupBy("set").agg(best.alias("mined"))
+    # Stored first, its size is known: small, it is sent to the pages; large, hot sets are split.
+    verdicts = cut_lineage(hits.groupBy("set").agg(best.alias("mined")))
     judged = urls.withColumn("set", url_tokens(F.col("host"), F.col("path"))).join(verdicts, "set", "left")
     given = match_rule(F.col("host"), F.col("path"), rules)
     return judged.withColumn("given", given).select(

@@ -2,7 +2,7 @@ import re
 from collections import Counter
 
 from ledgerflow.llm import decontamination
-from tests.llm.rows import SCHEMA, documents
+from .rows import SCHEMA, documents
 
 
 def words(text):

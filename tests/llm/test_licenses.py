@@ -1,5 +1,5 @@
 from ledgerflow.llm.licenses import TEMPLATES, licence_matches
-from tests.llm.rows import SCHEMA, documents
+from .rows import SCHEMA, documents
 
 
 def test_notices_and_texts_in_documents(spark):

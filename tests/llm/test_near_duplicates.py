@@ -4,7 +4,7 @@ import re
 import xxhash
 
 from ledgerflow.llm import components, simhash
-from tests.llm.rows import SCHEMA, documents
+from .rows import SCHEMA, documents
 
 
 def fingerprint(text):

@@ -1,7 +1,7 @@
 import random
 
 import corpus_pipeline
-from tests.llm.rows import documents, sentence
+from .rows import documents, sentence
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, row string"
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm import outliers, quality_model
 from ledgerflow.llm.jobs import quality_scores
-from tests.llm.rows import SCHEMA, documents, sentence
+from .rows import SCHEMA, documents, sentence
 
 
 def counts(text):

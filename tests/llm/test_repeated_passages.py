@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from ledgerflow.llm.substrings import remove_repeated_passages
-from tests.llm.rows import SCHEMA, documents
+from .rows import SCHEMA, documents
 
 
 def expected_rows(rows, window):

@@ -7,7 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from ledgerflow.llm import bpe_counts, packing
-from tests.llm.rows import SCHEMA, documents
+from .rows import SCHEMA, documents
 
 LETTERS = list("ab c\n\t' sΣ1½²  é́日!_<|>\x00\x1c​")
 
