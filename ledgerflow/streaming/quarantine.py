@@ -1,8 +1,7 @@
 """Streaming load of landed CSV files with a quarantine for bad lines.
 
-Files are read as they land (``readStream.text`` with ``wholetext``, one row
-per file, split into numbered lines), parsed and checked as in the snapshot
-loads. Most checks look at one line; ``repeated_id`` does not: a second,
+Files are read as they land, large ones split over tasks, and their lines are
+numbered, parsed and checked as in the snapshot loads. Most checks look at one line; ``repeated_id`` does not: a second,
 different row for an id makes every line of that id a violation, including
 lines that arrived, and were loaded as clean, in earlier micro-batches.
 
@@ -126,9 +125,7 @@ def run_quarantine_stream(
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.text(f"{landing_folder.rstrip('/')}/landing/{table}", wholetext=True).select(
-        F.col("_metadata.file_path").alias("path"), "value"
-    )
+    files = snapshots.with_position(reader.text(f"{landing_folder.rstrip('/')}/landing/{table}"))
     writer = files.writeStream.foreachBatch(
         quarantine_batch(root, table, known_users, buckets)
     ).option("checkpointLocation", checkpoint)
