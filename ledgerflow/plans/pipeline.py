@@ -98,31 +98,67 @@ def number_movement_stats(
     return store.read(NUMBERED_MOVEMENTS, start, end)
 
 
-def build_days(store: MartStore, tables: BaseTables, days: list[dt.date]) -> None:
-    """Rebuild the marts for a set of days (one plan over their span; only those days written)."""
-    if not days:
-        return
-    days = sorted(set(days))
-    start, end = days[0], days[-1]
-    if len(days) == (end - start).days + 1:
-        build_range(store, tables, start, end)
-        return
+def build_days(
+    store: MartStore,
+    tables: BaseTables,
+    days: list[dt.date],
+    login_days: list[dt.date] | None = None,
+    currency_days: list[dt.date] | None = None,
+) -> None:
+    """Rebuild the marts for a set of days; only those days are written.
+
+    ``login_days`` and ``currency_days`` are the days to rebuild of ``login_stats`` and
+    ``currency_balance``, where these differ from the days of the other marts.
+    """
+    login_days = days if login_days is None else login_days
+    currency_days = days if currency_days is None else currency_days
     known = store.write_currencies(movements.currencies(tables.deposit, tables.withdrawals))
-    plan = MartPlan(tables, start, end).sized()
-    store.write_day_set("movement_stats", plan.movement_stats(), days)
-    stored_ms = store.read("movement_stats").where(F.col("date").isin(days))
+    if days:
+        plan = MartPlan(tables, min(days), max(days)).sized()
+        store.write_day_set("movement_stats", plan.movement_stats(), days)
 
     def balances_and_status() -> None:
-        store.write_day_set("user_balance", plan.user_balance(stored_ms), days)
-        stored_ub = store.read("user_balance").where(F.col("date").isin(days))
-        store.write_day_set("user_status", plan.user_status(stored_ub), days)
+        if days:
+            store.write_day_set("user_balance", plan.user_balance(store.read_days("movement_stats", days)), days)
+            store.write_day_set("user_status", plan.user_status(store.read_days("user_balance", days)), days)
+
+    def currencies() -> None:
+        if currency_days:
+            whole = MartPlan(tables, min(currency_days), max(currency_days))
+            moved = store.read_days("movement_stats", currency_days)
+            store.write_day_set("currency_balance", whole.currency_balance(moved, known), currency_days)
+
+    def logins() -> None:
+        if login_days:
+            store.write_day_set("login_stats", MartPlan(tables, min(login_days), max(login_days)).sized().login_stats(), login_days)
+
+    _run_concurrently(balances_and_status, currencies, logins)
+    store.create_missing()
+
 
+def add_users(
+    store: MartStore,
+    tables: BaseTables,
+    new_users: DataFrame,
+    start: dt.date,
+    end: dt.date,
+    built: list[dt.date],
+    login_built: list[dt.date],
+) -> None:
+    """Add the rows of new users to the stored marts of ``[start, end]``.
+
+    Days in ``built`` (for ``login_stats``, ``login_built``) hold them already. The rows
+    come beside those stored, so a call must not be repeated; after a failure, rebuild.
+    """
+    own_events = tables.user_events.join(new_users, "user_id", "left_semi")
+    plan = MartPlan(tables.replace(users=new_users, user_events=own_events), start, end).sized()
+    own_moves = store.read("movement_stats", start, end).join(new_users, "user_id", "left_semi")
+    balance = plan.user_balance(own_moves).where(~F.col("date").isin(built))
     _run_concurrently(
-        balances_and_status,
-        lambda: store.write_day_set("currency_balance", plan.currency_balance(stored_ms, known), days),
-        lambda: store.write_day_set("login_stats", plan.login_stats(), days),
+        lambda: store.append("user_balance", balance),
+        lambda: store.append("user_status", plan.user_status(balance)),
+        lambda: store.append("login_stats", plan.login_stats().where(~F.col("date").isin(login_built))),
     )
-    store.create_missing()
 
 
 def stored_counts(store: MartStore, start: dt.date, end: dt.date) -> DataFrame:

@@ -115,6 +115,11 @@ class MartStore:
         before = self._listed_days(name) & set(days)
         self._replace(name, df.where(F.col("date").isin(list(days))), before)
 
+    def append(self, name: str, df: DataFrame) -> None:
+        """Add rows to a table beside those stored, about one file a day."""
+        rows = df.select(self.schemas[name].fieldNames()).hint("rebalance", F.col("date"))
+        rows.write.mode("append").partitionBy("date").parquet(self.path(name))
+
     def _replace(self, name: str, rows: DataFrame, before: set[dt.date]) -> None:
         schema = self.schemas[name]
         replace_partitions(rows.select(schema.fieldNames()), self.path(name), "date", before)
