@@ -38,10 +38,10 @@ def daily_logins(events: DataFrame, start: dt.date | None, end: dt.date | None)
     )
 
 
-def last_login_before(events: DataFrame, day: dt.date) -> DataFrame:
-    """Per user, the latest login on a day before ``day`` (all earlier history)."""
+def last_login_before(events: DataFrame, day: dt.date, since: dt.date | None = None) -> DataFrame:
+    """Per user, the latest login on a day before ``day`` (all earlier history, or from ``since`` on)."""
     return (
-        logins(events, None, day - dt.timedelta(days=1))
+        logins(events, since, day - dt.timedelta(days=1))
         .groupBy("user_id")
         .agg(F.max("event_timestamp").alias("seed_login"))
     )
@@ -63,19 +63,22 @@ def login_stats(
     partitions: int | None = None,
     other_daily: DataFrame | None = None,
     other_defaults: dict[str, object] | None = None,
+    before: DataFrame | None = None,
 ) -> DataFrame:
     """One row per (user, date) of ``[start, end]``: the day's logins and ``last_login``.
 
     ``other_daily`` optionally holds further per-(user_id, date) measures that
     are generated on the same dense rows (with ``other_defaults`` for missing
     days), so a wide per-user table needs one dense expansion, not a join of two.
+    ``before`` gives each user's latest login before the range, if it is known already.
     """
     daily = daily_logins(events, start, end)
     defaults: dict[str, object] = {"num_login": 0, "day_last_login": None}
     if other_daily is not None:
         daily = daily.join(other_daily, ["user_id", "date"], "full")
         defaults.update(other_defaults or {})
-    seeded_users = users.join(last_login_before(events, start), "user_id", "left")
+    before = last_login_before(events, start) if before is None else before
+    seeded_users = users.join(before, "user_id", "left")
     seeded = densify(seeded_users, "user_id", daily, start, end, defaults, partitions)
     running = Window.partitionBy("user_id").orderBy("date").rowsBetween(
         Window.unboundedPreceding, Window.currentRow

@@ -72,9 +72,9 @@ class MartPlan:
         ub = self.user_balance() if user_balance is None else user_balance
         return balances.user_status(ub)
 
-    def login_stats(self) -> DataFrame:
+    def login_stats(self, before: DataFrame | None = None) -> DataFrame:
         return logins.login_stats(
-            self.tables.user_events, self.users(), self.start, self.end, self.dense_partitions
+            self.tables.user_events, self.users(), self.start, self.end, self.dense_partitions, before=before
         )
 
     def user_day_profile(self) -> DataFrame:

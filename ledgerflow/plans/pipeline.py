@@ -23,12 +23,50 @@ from pyspark.sql import functions as F
 
 from ledgerflow import schemas
 from ledgerflow.functions.columns import check_range
-from ledgerflow.operators import movements, surrogate
+from ledgerflow.operators import logins, movements, surrogate
 from ledgerflow.plans.marts import MartPlan
 from ledgerflow.plans.store import MartStore
+from ledgerflow.session import cut_lineage
 from ledgerflow.sources.tables import BaseTables
 
 
+#: Logins may land this many days late and still count in the next daily run.
+LATE_DAYS = 30
+
+
+def logins_before(store: MartStore, events: DataFrame, day: dt.date) -> DataFrame:
+    """Each user's latest login before ``day``, as ``user_id, seed_login``.
+
+    Logins older than ``LATE_DAYS`` come from the stored history, which moves on by the
+    days since the last run; only newer events are read again. Later arrivals count once
+    their days are rebuilt.
+    """
+
+    def latest(a: DataFrame, b: DataFrame) -> DataFrame:
+        return a.unionByName(b).groupBy("user_id").agg(F.max("seed_login").alias("seed_login"))
+
+    def history(of: dt.date) -> DataFrame:
+        return store.read("login_history", of, of).select("user_id", "seed_login")
+
+    one_day = dt.timedelta(days=1)
+    settled = day - dt.timedelta(days=LATE_DAYS) - one_day
+    stored = sorted(store.stored_days("login_history", dt.date.min, settled), reverse=True)
+    last = next((d for d in stored if not history(d).isEmpty()), None)  # a forgotten day has no rows
+    if last != settled:
+        moved_on = logins.last_login_before(events, settled + one_day, last and last + one_day)
+        if last is not None:
+            moved_on = latest(history(last), moved_on)
+        store.write_days("login_history", moved_on.withColumn("date", F.lit(settled)), settled, settled)
+    return latest(history(settled), logins.last_login_before(events, day, settled + one_day))
+
+
+def forget_logins(store: MartStore, since: dt.date) -> None:
+    """Drop stored login history from ``since`` on, because events of these days may have changed."""
+    stale = store.stored_days("login_history", since, dt.date.max)
+    if stale:
+        store.write_day_set("login_history", store.read("login_history").limit(0), sorted(stale))
+
+
 def build_range(store: MartStore, tables: BaseTables, start: dt.date, end: dt.date) -> None:
     """Build and store the five marts and the currency dimension for ``[start, end]``.
 
@@ -37,6 +75,7 @@ def build_range(store: MartStore, tables: BaseTables, start: dt.date, end: dt.da
     after the ``user_balance`` it reads.
     """
     check_range(start, end)
+    forget_logins(store, start)
     known = store.write_currencies(movements.currencies(tables.deposit, tables.withdrawals))
     plan = MartPlan(tables, start, end).sized()
     store.write_days("movement_stats", plan.movement_stats(), start, end)
@@ -50,7 +89,7 @@ def build_range(store: MartStore, tables: BaseTables, start: dt.date, end: dt.da
     _run_concurrently(
         balances_and_status,
         lambda: store.write_days("currency_balance", plan.currency_balance(stored_ms, known), start, end),
-        lambda: store.write_days("login_stats", plan.login_stats(), start, end),
+        lambda: store.write_days("login_stats", plan.login_stats(logins_before(store, tables.user_events, start)), start, end),
     )
     store.create_missing()
 
@@ -92,7 +131,7 @@ def number_movement_stats(
     top = 0
     if store.exists(NUMBERED_MOVEMENTS):
         top = store.read(NUMBERED_MOVEMENTS).agg(F.max("id")).collect()[0][0] or 0
-    rows = MartPlan(tables, start, end).movement_stats()
+    rows = cut_lineage(MartPlan(tables, start, end).movement_stats())
     numbered = surrogate.with_ids(rows, ["user_id", "currency"], start_after=top)
     store.write_days(NUMBERED_MOVEMENTS, numbered, start, end)
     return store.read(NUMBERED_MOVEMENTS, start, end)
@@ -128,11 +167,12 @@ def build_days(
             moved = store.read_days("movement_stats", currency_days)
             store.write_day_set("currency_balance", whole.currency_balance(moved, known), currency_days)
 
-    def logins() -> None:
+    def login_mart() -> None:
         if login_days:
+            forget_logins(store, dt.date.min)
             store.write_day_set("login_stats", MartPlan(tables, min(login_days), max(login_days)).sized().login_stats(), login_days)
 
-    _run_concurrently(balances_and_status, currencies, logins)
+    _run_concurrently(balances_and_status, currencies, login_mart)
     store.create_missing()
 
 

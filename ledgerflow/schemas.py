@@ -117,6 +117,13 @@ MOVEMENT_STATS_NUMBERED = StructType(
     [StructField("id", LongType(), True)] + list(MOVEMENT_STATS.fields)
 )
 
+# Each user's latest login up to the end of ``date``, kept so that daily runs need not read all events.
+LOGIN_HISTORY = _schema(
+    ("user_id", StringType()),
+    ("date", DateType()),
+    ("seed_login", TimestampNTZType()),
+)
+
 MART_SCHEMAS: dict[str, StructType] = {
     "movement_stats": MOVEMENT_STATS,
     "user_balance": USER_BALANCE,
@@ -124,6 +131,7 @@ MART_SCHEMAS: dict[str, StructType] = {
     "login_stats": LOGIN_STATS,
     "user_status": USER_STATUS,
     "movement_stats_numbered": MOVEMENT_STATS_NUMBERED,
+    "login_history": LOGIN_HISTORY,
 }
 
 # The five daily marts (``movement_stats_numbered`` is the optional copy of

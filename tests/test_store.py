@@ -81,3 +81,18 @@ def test_scheduled_catchup_equals_backfill(spark, golden, tmp_path):
     b = MartStore(spark, str(tmp_path / "b"))
     pipeline.backfill(b, golden, GOLDEN_START, GOLDEN_END)
     assert stored(a) == stored(b)
+
+
+def test_daily_runs_read_old_logins_from_the_stored_history(spark, golden, tmp_path):
+    store = MartStore(spark, str(tmp_path))
+    first, second = dt.date(2020, 2, 3), dt.date(2020, 2, 5)
+    pipeline.run_day(store, golden, first)
+    # Logins up to 2020-01-03 are settled now; the next run no longer needs their events.
+    recent = golden.replace(user_events=golden.user_events.where("event_timestamp >= '2020-01-04'"))
+    pipeline.run_day(store, recent, second)
+    assert rows(store.read("login_stats", second, second)) == rows(MartPlan(golden, second, second).login_stats())
+    # Rebuilding an old day forgets the history from that day on.
+    without = golden.replace(user_events=golden.user_events.where("user_id <> 'u1'"))
+    pipeline.run_day(store, without, GOLDEN_START)
+    pipeline.run_day(store, without, second)
+    assert rows(store.read("login_stats", second, second)) == rows(MartPlan(without, second, second).login_stats())
