@@ -1,16 +1,19 @@
 """Quality rules: base rules on words, and robust multivariate outliers.
 
 Each language and source has its own notion of an ordinary document. Its centre and
-covariance are minimum-covariance-determinant estimates: starting from medians and
-absolute deviations, concentration steps refit both on the rows nearest to the
-centre until the fit settles, so junk cannot pull the estimate towards itself. All
-rows take part; every step is an aggregation that Spark pre-aggregates per task,
-so a source that holds a third of the corpus costs no more per task than others.
+covariance are minimum-covariance-determinant estimates: from several starts,
+concentration steps refit both on the half of the rows nearest to the centre until
+the fit settles, and the fit with the smallest determinant is kept. Junk cannot pull
+the estimate towards itself while it is clearly less than half of the rows. All
+different rows take part, copies once; every step is an aggregation that Spark
+pre-aggregates per task, so a source that holds a third of the corpus costs no more
+per task than others.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -24,8 +27,11 @@ WINDOW_WORDS = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 #: Share of a group's rows that a concentration step keeps.
-CORE_SHARE = 0.75
-STEPS = 4
+CORE_SHARE = 0.5
+#: A fit has settled when a step lowers the logarithm of its determinant by no more than this.
+SETTLED = 0.01
+#: Starts at a row of the group, besides those at its medians and at its shortest halves.
+ROW_STARTS = 2
 #: Chance that an ordinary document of normally distributed statistics is rejected.
 TAIL = 1e-6
 #: Groups with fewer documents give no usable covariance and reject none.
@@ -101,52 +107,75 @@ def _distance(dims: int) -> Column:
     return total
 
 
-def _start(rows: DataFrame, keys: list[str], dims: int) -> DataFrame:
-    """Medians and scaled absolute deviations of each group as the first fit."""
-    medians = rows.groupBy(*keys).agg(
-        F.count("*").alias("size"), F.array(*[F.percentile_approx(F.col("vector")[i], 0.5, 1000) for i in range(dims)]).alias("centre")
-    )
-    medians = cut_lineage(medians.filter(F.col("size") >= MIN_GROUP).drop("size"))
-    apart = [F.percentile_approx(F.abs(F.col("vector")[i] - F.col("centre")[i]), 0.5, 1000) for i in range(dims)]
-    spread = [F.greatest(1.4826 * apart[i], F.lit(_FLOOR[i])) for i in range(dims)]
-    fit = rows.join(medians, keys).groupBy(*keys).agg(F.first("centre").alias("centre"), F.array(*spread).alias("spread"))
-    diagonal = F.array(*[1 / F.col("spread")[i] if i == j else F.lit(0.0) for i in range(dims) for j in range(dims)])
-    return cut_lineage(fit.select(*keys, "centre", diagonal.alias("whitening")))
+def _shortest_half(quantiles: Column) -> Column:
+    """``width, middle`` of the shortest interval that holds half of the values, from their 41 quantiles."""
+
+    def half(i: Column) -> Column:
+        low, high = F.get(quantiles, i), F.get(quantiles, i + 20)
+        return F.struct((high - low).alias("width"), ((low + high) / 2).alias("middle"))
 
+    return F.array_min(F.transform(F.sequence(F.lit(0), F.lit(20)), half))
 
-def _whitening(dims: int):
-    @F.pandas_udf("array<double>")
-    def whitening(centres: pd.Series, products: pd.Series) -> pd.Series:
+
+def _starts(rows: DataFrame, keys: list[str], dims: int) -> DataFrame:
+    """``keys, start, centre, whitening, log_det``: the first fits of each group."""
+    shares = [i / 40 for i in range(41)]
+    found = rows.groupBy(*keys).agg(
+        F.count("*").alias("size"),
+        *[F.percentile_approx(F.col("vector")[i], shares, 1000).alias(f"q{i}") for i in range(dims)],
+        *[F.min_by("vector", F.xxhash64("vector", F.lit(k))).alias(f"row{k}") for k in range(ROW_STARTS)],
+    )
+    halves = found.filter(F.col("size") >= MIN_GROUP).withColumn("halves", F.array(*[_shortest_half(F.col(f"q{i}")) for i in range(dims)]))
+    medians = F.array(*[F.col(f"q{i}")[20] for i in range(dims)])
+    centres = F.array(medians, F.col("halves.middle"), *[F.col(f"row{k}") for k in range(ROW_STARTS)])
+    # Half of a normal distribution lies within 0.6745 standard deviations.
+    spread = [F.greatest(F.col("halves")[i]["width"] / (2 * 0.6745), F.lit(_FLOOR[i])) for i in range(dims)]
+    diagonal = F.array(*[1 / spread[i] if i == j else F.lit(0.0) for i in range(dims) for j in range(dims)])
+    fits = halves.select(*keys, F.posexplode(centres).alias("start", "centre"), diagonal.alias("whitening"))
+    return cut_lineage(fits.withColumn("log_det", F.lit(math.inf)))
+
+
+def _shape(dims: int):
+    @F.pandas_udf("whitening array<double>, log_det double")
+    def shape(centres: pd.Series, products: pd.Series) -> pd.DataFrame:
         out = []
         for centre, product in zip(centres, products):
             covariance = np.zeros((dims, dims))
             covariance[np.tril_indices(dims)] = product
             covariance = covariance + np.tril(covariance, -1).T - np.outer(centre, centre)
             covariance += np.diag(np.square(_FLOOR))
-            out.append(np.linalg.inv(np.linalg.cholesky(covariance)).ravel())
-        return pd.Series(out)
+            root = np.linalg.cholesky(covariance)
+            out.append((np.linalg.inv(root).ravel(), 2 * np.log(np.diag(root)).sum()))
+        return pd.DataFrame(out, columns=["whitening", "log_det"])
 
-    return whitening
+    return shape
 
 
 def robust_fit(rows: DataFrame, keys: list[str]) -> DataFrame:
     """``keys, centre, whitening, median_distance`` of each group of at least ``MIN_GROUP`` rows.
 
-    ``rows`` has non-null ``keys`` and an array column ``vector``.
+    ``rows`` has non-null ``keys`` and an array column ``vector``. Every step but a
+    fit's last lowers its determinant, which the floors bound, so all fits settle.
     """
     dims = len(STATISTICS)
-    fit = _start(rows, keys, dims)
+    each = [*keys, "start"]
     x = [F.col("vector")[i] for i in range(dims)]
-    for _ in range(STEPS):
-        near = rows.join(fit, keys).select(*keys, "vector", _distance(dims).alias("distance"))
-        radius = cut_lineage(near.groupBy(*keys).agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("radius")))
-        core = near.join(radius, keys).filter("distance <= radius").groupBy(*keys).agg(
+    moving, fits = _starts(rows, keys, dims), []
+    while not fits or not moving.isEmpty():
+        near = rows.join(moving, keys).select(*each, "vector", "log_det", _distance(dims).alias("distance"))
+        radius = cut_lineage(near.groupBy(*each).agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("radius")))
+        core = near.join(radius, each).filter("distance <= radius").groupBy(*each).agg(
             F.array(*[F.avg(v) for v in x]).alias("centre"),
             F.array(*[F.avg(x[i] * x[j]) for i in range(dims) for j in range(i + 1)]).alias("products"),
+            F.first("log_det").alias("before"),
         )
-        fit = cut_lineage(core.select(*keys, "centre", _whitening(dims)("centre", "products").alias("whitening")))
-    scale = rows.join(fit, keys).groupBy(*keys).agg(F.percentile_approx(_distance(dims), 0.5, 1000).alias("median_distance"))
-    return cut_lineage(fit.join(scale, keys))
+        fit = cut_lineage(core.select(*each, "centre", "before", _shape(dims)("centre", "products").alias("shape")).select(*each, "centre", "before", "shape.*"))
+        fits.append(fit)
+        moving = fit.filter(F.col("before") - F.col("log_det") > SETTLED).drop("before")
+    best = reduce(DataFrame.union, fits).groupBy(*keys).agg(F.min_by(F.struct("centre", "whitening"), "log_det").alias("fit"))
+    best = cut_lineage(best.select(*keys, "fit.*"))
+    scale = rows.join(best, keys).groupBy(*keys).agg(F.percentile_approx(_distance(dims), 0.5, 1000).alias("median_distance"))
+    return cut_lineage(best.join(scale, keys))
 
 
 def judge_documents(
@@ -173,7 +202,7 @@ def judge_documents(
     measured = with_counts(docs.select(F.struct(*own).alias("row"), *grouping, F.col(text_col).alias("text")), "text")
     failed = (F.col("m.n_words") < MIN_WORDS) | (100 * F.col("m.n_repeat_words") > MAX_REPEAT_PERCENT * F.col("m.n_words"))
     measured = cut_lineage(measured.drop("text").withColumn("base_failed", failed))
-    fit = robust_fit(measured.filter("not base_failed").select(*group, "m.vector"), group)
+    fit = robust_fit(cut_lineage(measured.filter("not base_failed").select(*group, "m.vector").distinct()), group)
     # A core narrower than its group overstates distances; the floors may only understate them.
     middle = chi_square_quantile(0.5, len(STATISTICS))
     scaled = _distance(len(STATISTICS)) * middle / F.greatest("median_distance", F.lit(middle))

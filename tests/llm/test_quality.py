@@ -41,6 +41,18 @@ def test_outliers_go_and_ordinary_documents_stay(spark):
     assert {r.doc_id for r in judged if not r.kept} == {r[0] for r in rows if r[4]}
 
 
+def test_much_junk_does_not_hide_itself(spark):
+    # Made-up prose, two fifths of it full of symbols.
+    chance = random.Random(3)
+    rows = []
+    for i in range(500):
+        words = sentence(chance, chance.randint(30, 400))
+        junk = i % 5 < 2
+        rows.append((i, (" $$# " if junk else " ").join(words).capitalize() + ".", "en", "web", int(junk)))
+    judged = outliers.judge_documents(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id for r in judged if not r.kept} == {r[0] for r in rows if r[4]}
+
+
 def test_empty_table(spark):
     assert outliers.judge_documents(spark.createDataFrame([], SCHEMA)).count() == 0
 
