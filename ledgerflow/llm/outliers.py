@@ -7,7 +7,8 @@ the fit settles, and the fit with the smallest determinant is kept. Junk cannot
 the estimate towards itself while it is clearly less than half of the rows. All
 different rows take part, copies once; every step is an aggregation that Spark
 pre-aggregates per task, so a source that holds a third of the corpus costs no more
-per task than others.
+per task than others. Documents of small sources are judged by a fit over their
+language, and where that is small too, over all documents.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ SETTLED = 0.01
 ROW_STARTS = 2
 #: Chance that an ordinary document of normally distributed statistics is rejected.
 TAIL = 1e-6
-#: Groups with fewer documents give no usable covariance and reject none.
+#: Groups with fewer documents give no usable covariance and are judged by a wider group.
 MIN_GROUP = 50
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -121,11 +122,10 @@ def _starts(rows: DataFrame, keys: list[str], dims: int) -> DataFrame:
     """``keys, start, centre, whitening, log_det``: the first fits of each group."""
     shares = [i / 40 for i in range(41)]
     found = rows.groupBy(*keys).agg(
-        F.count("*").alias("size"),
         *[F.percentile_approx(F.col("vector")[i], shares, 1000).alias(f"q{i}") for i in range(dims)],
         *[F.min_by("vector", F.xxhash64("vector", F.lit(k))).alias(f"row{k}") for k in range(ROW_STARTS)],
     )
-    halves = found.filter(F.col("size") >= MIN_GROUP).withColumn("halves", F.array(*[_shortest_half(F.col(f"q{i}")) for i in range(dims)]))
+    halves = found.withColumn("halves", F.array(*[_shortest_half(F.col(f"q{i}")) for i in range(dims)]))
     medians = F.array(*[F.col(f"q{i}")[20] for i in range(dims)])
     centres = F.array(medians, F.col("halves.middle"), *[F.col(f"row{k}") for k in range(ROW_STARTS)])
     # Half of a normal distribution lies within 0.6745 standard deviations.
@@ -152,7 +152,7 @@ def _shape(dims: int):
 
 
 def robust_fit(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """``keys, centre, whitening, median_distance`` of each group of at least ``MIN_GROUP`` rows.
+    """``keys, centre, whitening, median_distance`` of each group.
 
     ``rows`` has non-null ``keys`` and an array column ``vector``. Every step but a
     fit's last lowers its determinant, which the floors bound, so all fits settle.
@@ -178,6 +178,19 @@ def robust_fit(rows: DataFrame, keys: list[str]) -> DataFrame:
     return cut_lineage(best.join(scale, keys))
 
 
+def _wider(group: list[str]) -> Column:
+    """The groups a row belongs to, from its own to that of all rows, as arrays of group values."""
+    return F.array(*[F.array(*group[:k]).cast("array<string>") for k in range(len(group), -1, -1)])
+
+
+def _pools(rows: DataFrame, group: list[str]) -> DataFrame:
+    """``group, pool``: the narrowest group of at least ``MIN_GROUP`` rows around each group, else that of all rows."""
+    sizes = cut_lineage(rows.groupBy(*group).agg(F.count("*").alias("size"))).select(*group, "size", F.explode(_wider(group)).alias("pool"))
+    totals = sizes.groupBy("pool").agg(F.sum("size").alias("total"))
+    enough = sizes.join(totals, "pool").filter((F.col("total") >= MIN_GROUP) | (F.size("pool") == 0))
+    return cut_lineage(enough.groupBy(*group).agg(F.max_by("pool", F.size("pool")).alias("pool")))
+
+
 def judge_documents(
     docs: DataFrame,
     text_col: str = "text",
@@ -191,8 +204,10 @@ def judge_documents(
     that pass are compared with their group, a null language or source being a
     group value of its own; ``kept`` is false if the squared Mahalanobis distance,
     scaled down if the group's median is above that of a normal distribution, exceeds
-    the ``TAIL`` quantile. Groups too small to fit keep their documents and have a
-    null distance. Columns of ``docs`` named like a result are replaced.
+    the ``TAIL`` quantile. Groups of fewer than ``MIN_GROUP`` different rows are compared
+    with the group without its last column, and so on up to all documents. Only documents
+    that fail the base rules can have a null distance. Columns of ``docs`` named like a
+    result are replaced.
     """
     limit_batches(docs.sparkSession)
     results = [*COUNTS, "distance", "base_failed", "kept"]
@@ -202,7 +217,10 @@ def judge_documents(
     measured = with_counts(docs.select(F.struct(*own).alias("row"), *grouping, F.col(text_col).alias("text")), "text")
     failed = (F.col("m.n_words") < MIN_WORDS) | (100 * F.col("m.n_repeat_words") > MAX_REPEAT_PERCENT * F.col("m.n_words"))
     measured = cut_lineage(measured.drop("text").withColumn("base_failed", failed))
-    fit = robust_fit(cut_lineage(measured.filter("not base_failed").select(*group, "m.vector").distinct()), group)
+    rows = cut_lineage(measured.filter("not base_failed").select(*group, "m.vector").distinct())
+    pools = _pools(rows, group)
+    members = rows.select(F.explode(_wider(group)).alias("pool"), "vector").join(pools.select("pool").distinct(), "pool", "left_semi")
+    fit = cut_lineage(pools.join(robust_fit(cut_lineage(members.distinct()), ["pool"]), "pool").drop("pool"))
     # A core narrower than its group overstates distances; the floors may only understate them.
     middle = chi_square_quantile(0.5, len(STATISTICS))
     scaled = _distance(len(STATISTICS)) * middle / F.greatest("median_distance", F.lit(middle))

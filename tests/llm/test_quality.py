@@ -53,6 +53,18 @@ def test_much_junk_does_not_hide_itself(spark):
     assert {r.doc_id for r in judged if not r.kept} == {r[0] for r in rows if r[4]}
 
 
+def test_small_sources_are_judged_by_wider_groups(spark):
+    # Made-up prose of sources with 10 documents each; one language has no more than that.
+    chance = random.Random(4)
+    rows = []
+    for i in range(210):
+        words = sentence(chance, chance.randint(30, 400))
+        junk = i % 10 == 0
+        rows.append((i, (" $$# " if junk else " ").join(words).capitalize() + ".", "en" if i < 200 else None, f"s{i // 10}", int(junk)))
+    judged = outliers.judge_documents(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id for r in judged if not r.kept} == {r[0] for r in rows if r[4]}
+
+
 def test_empty_table(spark):
     assert outliers.judge_documents(spark.createDataFrame([], SCHEMA)).count() == 0
 
