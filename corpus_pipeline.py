@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm import decontamination, outliers, packing, simhash, substrings
 from ledgerflow.llm.jobs import tokenizer_file
+from ledgerflow.llm.texts import identified, same_document
 from ledgerflow.session import cut_lineage
 from ledgerflow.sources.tables import read_table
 
@@ -39,9 +40,11 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def decontaminate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    found = decontamination.contamination(docs, read_table(spark, folder, "benchmark"))
-    bad = found.filter("contaminated").select("doc_id").distinct()
-    return docs.join(bad, docs["doc_id"].eqNullSafe(bad["doc_id"]), "left_anti")
+    keyed = identified(docs, carry=docs.columns)
+    keys = keyed.select(F.struct("id", "text_hash").alias("key"), "text")
+    found = decontamination.contamination(keys, read_table(spark, folder, "benchmark"), id_col="key")
+    bad = found.filter("contaminated").select("key.*").distinct()
+    return keyed.join(bad, same_document(keyed, bad), "left_anti").select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

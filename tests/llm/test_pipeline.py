@@ -35,3 +35,14 @@ def test_stages_take_effect_on_odd_rows(spark, tmp_path):
     assert quality & set(range(100, 106)) == {100, 101, 102, 103, 104}
     assert near & {100, 101} == {100} and 104 in passages
     assert decontaminated & set(range(100, 106)) == {100, 102, 103} == packed & set(range(100, 106))
+
+
+def test_contaminated_documents_without_an_id_leave_the_clean_ones(spark, tmp_path):
+    chance = random.Random(2)
+    item = sentence(chance, 20)
+    texts = [" ".join(sentence(chance, 60)) for _ in range(3)]
+    leaked = " ".join(sentence(chance, 50) + item)
+    spark.createDataFrame([(1, " ".join(item))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(i, t, "en", "web", len(t), None) for i, t in [(None, texts[0]), (None, leaked), (7, texts[1]), (7, leaked), (8, texts[2])]]
+    left = corpus_pipeline.decontaminate(spark, spark.createDataFrame(rows, COLUMNS), str(tmp_path))
+    assert sorted(r.text for r in left.collect()) == sorted(texts)
