@@ -23,10 +23,13 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies; those without an id stay."""
-    groups = simhash.near_duplicate_components(docs)
-    first = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.filter("doc_id is null")).select(docs.columns)
+    """Keep one document of each group of near copies, that with the smallest id; one without an id only if none has one."""
+    # Ids may be missing or repeated, so rows are told apart by a number, which must be stored to stay the same.
+    numbered = cut_lineage(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("number")))
+    key = F.struct(F.col("doc.doc_id").isNull().alias("no_id"), F.col("doc.doc_id").alias("doc_id"), "number")
+    groups = simhash.near_duplicate_components(numbered.select(key.alias("key"), F.col("doc.text").alias("text")), "key")
+    first = groups.filter("key.number = component_id.number").select("key.number")
+    return numbered.join(first, "number", "left_semi").select("doc.*")
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -46,3 +46,11 @@ def test_contaminated_documents_without_an_id_leave_the_clean_ones(spark, tmp_pa
     rows = [(i, t, "en", "web", len(t), None) for i, t in [(None, texts[0]), (None, leaked), (7, texts[1]), (7, leaked), (8, texts[2])]]
     left = corpus_pipeline.decontaminate(spark, spark.createDataFrame(rows, COLUMNS), str(tmp_path))
     assert sorted(r.text for r in left.collect()) == sorted(texts)
+
+
+def test_copies_go_and_other_texts_stay_whatever_their_ids(spark, tmp_path):
+    chance = random.Random(6)
+    a, b, c, d = (" ".join(sentence(chance, 80)) for _ in range(4))
+    rows = [(i, t, "en", "web", len(t), None) for i, t in [(None, a), (None, a), (None, b), (5, c), (5, d), (6, c), (None, d)]]
+    left = corpus_pipeline.near_duplicates(spark, spark.createDataFrame(rows, COLUMNS), str(tmp_path))
+    assert sorted((r.text, r.doc_id) for r in left.collect()) == sorted([(a, None), (b, None), (c, 5), (d, 5)])
