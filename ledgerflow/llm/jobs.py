@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import bpe_counts, decontamination, licenses, outliers, packing, quality_model, simhash, substrings, url_rules, warc
+from ledgerflow.llm import bpe_counts, decontamination, licenses, merkle, outliers, packing, quality_model, simhash, substrings, url_rules, warc
+from ledgerflow.llm.texts import lower_ascii
 from ledgerflow.session import cut_lineage, new_run_dir
 from ledgerflow.sources.tables import read_table
 
@@ -117,3 +118,26 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's words, those in passages that occur elsewhere, and a digest of the rest."""
     found = substrings.remove_repeated_passages(read_table(spark, folder, "documents"))
     return found.select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Prove every document against one root digest, after tampering with about a fifth of them.
+
+    Where 5 divides the CRC-32 of a document's id, its capitals A-Z are lower-cased
+    before the root is computed again from its leaf; only changed texts then fail.
+    """
+    docs = read_table(spark, folder, "documents").select("doc_id", "source", "lang", "n_chars", "text")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    tampered = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, lower_ascii("text")).otherwise(F.col("text"))
+    leaf = merkle.row_digest([*fields, F.col("text")])
+    docs = docs.withColumn("checked", merkle.row_digest([*fields, tampered]))
+    proven = merkle.manifest(docs, leaf, order=["doc_id"], group="source", carry=["doc_id", "checked"])
+    proven = proven.withColumn("folded", merkle.fold(F.col("row.checked"), F.col("siblings")))
+    digests = {c: merkle.hex_text(F.col(c)).alias(c) for c in ("leaf", "subroot", "root")}
+    return proven.select(
+        "row.doc_id",
+        *digests.values(),
+        merkle.hex_text(merkle.proof_digest(F.col("siblings"))).alias("proof_sha256"),
+        merkle.hex_text(F.col("folded")).alias("folded_root"),
+        (F.col("folded") == F.col("root")).alias("verified"),
+    )

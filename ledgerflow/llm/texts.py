@@ -6,6 +6,7 @@ space and the characters 0x09-0x0D, and ``bytes.lower()`` lower-cases A-Z only.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Sequence
 
 import numpy as np
@@ -25,6 +26,11 @@ def as_bytes(column: str | Column) -> Column:
     return F.coalesce(column, F.lit("")).cast("binary")
 
 
+def lower_ascii(column: str | Column) -> Column:
+    """The text with A-Z, and no other letters, in lower case."""
+    return F.translate(column, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def limit_batches(spark: SparkSession) -> None:
     """Have the session send Python workers few texts at once, so that long texts fit in memory."""
     if int(spark.conf.get(_BATCH_ROWS)) not in range(1, MAX_BATCH_ROWS + 1):
