@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import bpe_counts, decontamination, licenses, merkle, outliers, packing, quality_model, simhash, substrings, url_rules, warc
+from ledgerflow.llm import bpe_counts, decontamination, importance, licenses, merkle, outliers, packing, quality_model, secrets, simhash, substrings, url_rules, warc
 from ledgerflow.llm.texts import lower_ascii
 from ledgerflow.session import cut_lineage, new_run_dir
 from ledgerflow.sources.tables import read_table
@@ -141,3 +141,17 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
         merkle.hex_text(F.col("folded")).alias("folded_root"),
         (F.col("folded") == F.col("root")).alias("verified"),
     )
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds secrets, and how many of each known form."""
+    found = secrets.find_secrets(read_table(spark, folder, "documents"))
+    known = F.filter("spans", lambda s: s["kind"] != secrets.ENTROPY)
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    counts = [F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind, *_ in secrets.FORMS]
+    return found.select("doc_id", *counts, F.sha2(listed(known).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw the tenth of the documents that resembles the benchmark most, with some chance."""
+    return importance.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), seed=2024)
