@@ -363,7 +363,7 @@ def merge_transaction_snapshot(spark, source_dir, target=None) -> DataFrame:
     try:
         return ingest.merge_snapshot(spark, folder, _lines(spark, source_dir), "withdrawals")
     except ingest.AmbiguousSnapshot:
-        stored = spark.read.schema(schemas.WITHDRAWALS).parquet(table_path(folder, "withdrawals"))
+        stored = read_table(spark, folder, "withdrawals")
         return stored.where(stored.id.isNotNull()).distinct()
 
 

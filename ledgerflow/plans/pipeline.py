@@ -30,41 +30,37 @@ from ledgerflow.session import cut_lineage
 from ledgerflow.sources.tables import BaseTables
 
 
-#: Logins may land this many days late and still count in the next daily run.
-LATE_DAYS = 30
-
-
-def logins_before(store: MartStore, events: DataFrame, day: dt.date) -> DataFrame:
+def logins_before(store: MartStore, tables: BaseTables, day: dt.date) -> DataFrame:
     """Each user's latest login before ``day``, as ``user_id, seed_login``.
 
-    Logins older than ``LATE_DAYS`` come from the stored history, which moves on by the
-    days since the last run; only newer events are read again. Later arrivals count once
-    their days are rebuilt.
+    Where the events have a table log, the marts keep this as a history with the log entry
+    it covers. A run then reads only the days since, and the rows that arrived later for
+    earlier days, however late they are. Without a log nothing tells which rows are
+    new, so all logins are read.
     """
-
-    def latest(a: DataFrame, b: DataFrame) -> DataFrame:
-        return a.unionByName(b).groupBy("user_id").agg(F.max("seed_login").alias("seed_login"))
-
-    def history(of: dt.date) -> DataFrame:
-        return store.read("login_history", of, of).select("user_id", "seed_login")
-
-    one_day = dt.timedelta(days=1)
-    settled = day - dt.timedelta(days=LATE_DAYS) - one_day
-    stored = sorted(store.stored_days("login_history", dt.date.min, settled), reverse=True)
-    last = next((d for d in stored if not history(d).isEmpty()), None)  # a forgotten day has no rows
-    if last != settled:
-        moved_on = logins.last_login_before(events, settled + one_day, last and last + one_day)
-        if last is not None:
-            moved_on = latest(history(last), moved_on)
-        store.write_days("login_history", moved_on.withColumn("date", F.lit(settled)), settled, settled)
-    return latest(history(settled), logins.last_login_before(events, day, settled + one_day))
-
-
-def forget_logins(store: MartStore, since: dt.date) -> None:
-    """Drop stored login history from ``since`` on, because events of these days may have changed."""
-    stale = store.stored_days("login_history", since, dt.date.max)
-    if stale:
-        store.write_day_set("login_history", store.read("login_history").limit(0), sorted(stale))
+    events, version, one_day = tables.user_events, tables.events_version, dt.timedelta(days=1)
+    if version is None:
+        return logins.last_login_before(events, day)
+    spark = store.spark
+
+    def covered(of: dt.date) -> int | None:
+        return store.read("login_history", of, of).agg(F.max("seen_entry")).first()[0]
+
+    stored = sorted(store.stored_days("login_history", dt.date.min, day - one_day), reverse=True)
+    last, seen = next(((d, seen) for d in stored if (seen := covered(d)) is not None), (None, None))
+    changes = version.changed_since(spark, seen) if last is not None else None
+    if last is None or changes.replaced:
+        latest = logins.last_login_before(events, day)
+    else:
+        parts = [store.read("login_history", last, last).select("user_id", "seed_login"), logins.last_login_before(events, day, last + one_day)]
+        if changes.since is not None and changes.since <= last:
+            parts.append(logins.last_login_before(version.read(spark, after=seen), last + one_day))
+        latest = reduce(DataFrame.unionByName, parts).groupBy("user_id").agg(F.max("seed_login").alias("seed_login"))
+    settled = day - one_day
+    # Stored first, since the history of the same day may be replaced by it.
+    latest = cut_lineage(latest.withColumn("date", F.lit(settled)).withColumn("seen_entry", F.lit(version.entry)))
+    store.write_days("login_history", latest, settled, settled)
+    return latest.select("user_id", "seed_login")
 
 
 def build_range(store: MartStore, tables: BaseTables, start: dt.date, end: dt.date) -> None:
@@ -75,7 +71,6 @@ def build_range(store: MartStore, tables: BaseTables, start: dt.date, end: dt.da
     after the ``user_balance`` it reads.
     """
     check_range(start, end)
-    forget_logins(store, start)
     known = store.write_currencies(movements.currencies(tables.deposit, tables.withdrawals))
     plan = MartPlan(tables, start, end).sized()
     store.write_days("movement_stats", plan.movement_stats(), start, end)
@@ -89,7 +84,7 @@ def build_range(store: MartStore, tables: BaseTables, start: dt.date, end: dt.da
     _run_concurrently(
         balances_and_status,
         lambda: store.write_days("currency_balance", plan.currency_balance(stored_ms, known), start, end),
-        lambda: store.write_days("login_stats", plan.login_stats(logins_before(store, tables.user_events, start)), start, end),
+        lambda: store.write_days("login_stats", plan.login_stats(logins_before(store, tables, start)), start, end),
     )
     store.create_missing()
 
@@ -169,7 +164,6 @@ def build_days(
 
     def login_mart() -> None:
         if login_days:
-            forget_logins(store, dt.date.min)
             store.write_day_set("login_stats", MartPlan(tables, min(login_days), max(login_days)).sized().login_stats(), login_days)
 
     _run_concurrently(balances_and_status, currencies, login_mart)

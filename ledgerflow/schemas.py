@@ -122,6 +122,7 @@ LOGIN_HISTORY = _schema(
     ("user_id", StringType()),
     ("date", DateType()),
     ("seed_login", TimestampNTZType()),
+    ("seen_entry", LongType()),
 )
 
 MART_SCHEMAS: dict[str, StructType] = {

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
-from conftest import GOLDEN_END, GOLDEN_START, rows
+from conftest import GOLDEN_END, GOLDEN_START, rows, ts
 
+from ledgerflow import schemas
 from ledgerflow.plans import pipeline
 from ledgerflow.plans.marts import MartPlan
 from ledgerflow.plans.store import MartStore
 from ledgerflow.schemas import MARTS
+from ledgerflow.sources import versions
+from ledgerflow.sources.tables import BaseTables
 
 
 def stored(store, start=GOLDEN_START, end=GOLDEN_END):
@@ -83,16 +87,32 @@ def test_scheduled_catchup_equals_backfill(spark, golden, tmp_path):
     assert stored(a) == stored(b)
 
 
-def test_daily_runs_read_old_logins_from_the_stored_history(spark, golden, tmp_path):
-    store = MartStore(spark, str(tmp_path))
-    first, second = dt.date(2020, 2, 3), dt.date(2020, 2, 5)
-    pipeline.run_day(store, golden, first)
-    # Logins up to 2020-01-03 are settled now; the next run no longer needs their events.
-    recent = golden.replace(user_events=golden.user_events.where("event_timestamp >= '2020-01-04'"))
+def test_daily_runs_notice_logins_however_late_they_land(spark, golden, tmp_path):
+    folder, store = str(tmp_path / "tables"), MartStore(spark, str(tmp_path / "marts"))
+    versions.publish(spark, folder, [(name, golden.table(name)) for name in schemas.BASE_TABLES])
+    first, second = dt.date(2020, 8, 3), dt.date(2020, 8, 5)
+    pipeline.run_day(store, BaseTables.read(spark, folder), first)
+    late = [(90, ts("2020-01-15 07:00:00"), "u3", "login"), (91, ts("2020-08-04 08:00:00"), "u1", "login"), (92, None, "u2", "login")]
+    versions.append(spark, folder, {"user_events": spark.createDataFrame(late, schemas.USER_EVENTS)})
+    tables = BaseTables.read(spark, folder)
+    pipeline.run_day(store, tables, second)
+    want = MartPlan(tables, second, second).login_stats()
+    assert rows(store.read("login_stats", second, second)) == rows(want)
+    assert {r.user_id: r.last_login for r in want.collect()}["u3"] == ts("2020-01-15 07:00:00")
+
+
+def test_daily_runs_build_on_the_stored_history(spark, golden, tmp_path):
+    folder, store = str(tmp_path / "tables"), MartStore(spark, str(tmp_path / "marts"))
+    versions.publish(spark, folder, [(name, golden.table(name)) for name in schemas.BASE_TABLES])
+    tables, first, second = BaseTables.read(spark, folder), dt.date(2020, 2, 3), dt.date(2020, 2, 5)
+    pipeline.run_day(store, tables, first)
+    # The second run needs no event before the first day: without them it gives the same.
+    recent = replace(tables, user_events=tables.user_events.where("event_timestamp >= '2020-02-03'"))
     pipeline.run_day(store, recent, second)
-    assert rows(store.read("login_stats", second, second)) == rows(MartPlan(golden, second, second).login_stats())
-    # Rebuilding an old day forgets the history from that day on.
-    without = golden.replace(user_events=golden.user_events.where("user_id <> 'u1'"))
-    pipeline.run_day(store, without, GOLDEN_START)
-    pipeline.run_day(store, without, second)
-    assert rows(store.read("login_stats", second, second)) == rows(MartPlan(without, second, second).login_stats())
+    assert rows(store.read("login_stats", second, second)) == rows(MartPlan(tables, second, second).login_stats())
+    # A replaced table starts the history anew.
+    without = golden.user_events.where("user_id <> 'u1'")
+    versions.publish(spark, folder, [("user_events", without)])
+    tables = BaseTables.read(spark, folder)
+    pipeline.run_day(store, tables, second)
+    assert rows(store.read("login_stats", second, second)) == rows(MartPlan(golden.replace(user_events=without), second, second).login_stats())
