@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
-from ledgerflow.operators import movements, payloads, quality
+from ledgerflow.operators import movements, payload_schema, payloads, quality
 from ledgerflow.operators.cleaning import clean_rows
-from ledgerflow.plans import accounts, ingest, mart_questions, pipeline, questions
+from ledgerflow.operators.inference import infer_types
+from ledgerflow.plans import accounts, ingest, mart_questions, pipeline, questions, rolling
 from ledgerflow.plans.marts import MartPlan
 from ledgerflow.plans.store import MartStore
 from ledgerflow.session import new_run_dir
@@ -283,6 +284,10 @@ def craft_headcount(spark, source_dir) -> DataFrame:
     return payloads.craft_headcount(read_table(spark, source_dir, "api_payloads"))
 
 
+def payload_schema_history(spark, source_dir) -> DataFrame:
+    """Month by month, the fields and value types of the stored responses, to notice when the API changes."""
+    return payload_schema.schema_history(read_table(spark, source_dir, "api_payloads"))
+
 
 # -- snapshot loads --------------------------------------------------------------
 
@@ -335,6 +340,11 @@ def snapshot_preview(spark, source_dir) -> DataFrame:
     return snapshots.preview(_lines(spark, source_dir))
 
 
+def infer_csv_schema(spark, source_dir) -> DataFrame:
+    """Column types of the landed files by their values alone, with the first misfit of each type ruled out."""
+    return infer_types(_lines(spark, source_dir).withColumn("table_name", F.split_part("file_name", F.lit("/"), F.lit(2))))
+
+
 def export_clean_csv(spark, source_dir, target=None) -> DataFrame:
     """Cleaned deposit rows written as headered CSV, read back with the deposit schema."""
     folder = target or new_run_dir(spark, "export-deposit-csv")
@@ -403,6 +413,16 @@ def withdrawal_last_login(spark, source_dir) -> DataFrame:
     return accounts.withdrawal_last_login(t.withdrawals, t.user_events)
 
 
+def rolling_active_users(spark, source_dir, target=None) -> DataFrame:
+    """Daily, weekly and monthly active users of every day, estimated from stored daily summaries."""
+    store, tables = rolling.summary_store(spark, target or new_run_dir(spark, "active-users")), _tables(spark, source_dir)
+    stamps = tables.deposit.select("event_timestamp").union(tables.withdrawals.select("event_timestamp"))
+    first, last = stamps.agg(F.min("event_timestamp").cast("date"), F.max("event_timestamp").cast("date")).first()
+    if first is not None:
+        rolling.store_summaries(store, tables, first, last)
+    return rolling.rolling_active_users(store)
+
+
 def mart_daily_answers(spark, source_dir, start=MONTH_START, end=MONTH_END, currency="mxn", target=None) -> DataFrame:
     """The day-level questions, answered from marts stored for the range."""
     store = _store(spark, "daily-answers", target)

@@ -75,26 +75,27 @@ def monthly_retention(tables: BaseTables) -> DataFrame:
 def withdrawal_last_login(withdrawals: DataFrame, events: DataFrame) -> DataFrame:
     """Every valid withdrawal with the account's latest login at or before it and the seconds since.
 
-    The latest login of earlier days comes from one row per account and day; only
-    logins of the withdrawal's own day are compared by time.
+    A running maximum in two levels: first within every hour of an account, where logins
+    and withdrawals are compared by time, then from hour to hour, by one row each. An
+    account with a large share of all rows is thus spread over tasks by the hour.
     """
-    valid = _valid(withdrawals).withColumn("date", day_of())
+    hour = [day_of().alias("date"), F.hour("event_timestamp").alias("hour")]
+    account_hour = ["user_id", "date", "hour"]
+    valid = _valid(withdrawals).select("*", *hour)
     logins = events.where(is_login() & F.col("event_timestamp").isNotNull() & F.col("user_id").isNotNull())
-    logins = logins.select("user_id", day_of().alias("date"), F.col("event_timestamp").alias("login")).distinct()
-
-    account_day = ["user_id", "date"]
-    days = logins.groupBy(*account_day).agg(F.max("login").alias("latest"))
-    paid = valid.where("user_id is not null").select(*account_day).distinct().withColumn("latest", F.lit(None).cast("timestamp_ntz"))
-    days = days.unionByName(paid).groupBy(*account_day).agg(F.max("latest").alias("latest"))
-    before = Window.partitionBy("user_id").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select(*account_day, F.max("latest").over(before).alias("earlier"))
-
-    moments = logins.select(*account_day, F.col("login").alias("event_timestamp"), "login").unionByName(
-        valid.where("user_id is not null").select(*account_day, "event_timestamp").distinct(), allowMissingColumns=True
-    )
-    so_far = Window.partitionBy(*account_day).orderBy("event_timestamp").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    same_day = moments.select(*account_day, "event_timestamp", F.max("login").over(so_far).alias("today")).distinct()
-    found = valid.join(same_day, [*account_day, "event_timestamp"], "left").join(days, account_day, "left")
-    last = F.coalesce("today", "earlier")
+    logins = logins.select("user_id", *hour, F.col("event_timestamp").alias("login")).distinct()
+    paid = valid.where("user_id is not null").select(*account_hour, "event_timestamp").distinct()
+
+    latest = F.max("login").alias("latest")
+    hours = logins.groupBy(*account_hour).agg(latest).unionByName(paid.select(*account_hour).distinct(), allowMissingColumns=True)
+    hours = hours.groupBy(*account_hour).agg(F.max("latest").alias("latest"))
+    before = Window.partitionBy("user_id").orderBy("date", "hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select(*account_hour, F.max("latest").over(before).alias("earlier"))
+
+    moments = logins.withColumn("event_timestamp", F.col("login")).unionByName(paid, allowMissingColumns=True)
+    so_far = Window.partitionBy(*account_hour).orderBy("event_timestamp").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    same_hour = moments.select(*account_hour, "event_timestamp", F.max("login").over(so_far).alias("recent")).distinct()
+    found = valid.join(same_hour, [*account_hour, "event_timestamp"], "left").join(hours, account_hour, "left")
+    last = F.coalesce("recent", "earlier")
     since = F.floor(F.timestamp_diff("MICROSECOND", last, F.col("event_timestamp")) / 1_000_000)
     return found.select("id", "event_timestamp", "user_id", "amount", "currency", last.alias("last_login"), since.cast("long").alias("seconds_since_login"))

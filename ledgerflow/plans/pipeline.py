@@ -18,7 +18,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
@@ -118,17 +118,31 @@ def build_mart(store: MartStore, tables: BaseTables, mart: str, start: dt.date,
 NUMBERED_MOVEMENTS = "movement_stats_numbered"
 
 
+def movement_side() -> Column:
+    """What identifies a movement_stats row beside user, day and currency: null, or its side where one of them is null."""
+    known = F.col("user_id").isNotNull() & F.col("currency").isNotNull()
+    return F.when(~known, F.when(F.col("total_amount_dp") > 0, "deposit").otherwise("withdrawal"))
+
+
 def number_movement_stats(
     store: MartStore, tables: BaseTables, start: dt.date, end: dt.date
 ) -> DataFrame:
-    """Store the range's ``movement_stats`` rows with ids above every id already stored."""
+    """Store the range's ``movement_stats`` rows with permanent ids; a row keeps its id when its day is rebuilt.
+
+    A registry holds the id of every row that was ever stored. Only the days of the range
+    are compared with it; new rows get ids above all others, and a vanished row's id is never
+    given away. The registry is written first, so a stopped run is repeated with the same ids.
+    """
     check_range(start, end)
-    top = 0
-    if store.exists(NUMBERED_MOVEMENTS):
-        top = store.read(NUMBERED_MOVEMENTS).agg(F.max("id")).collect()[0][0] or 0
-    rows = cut_lineage(MartPlan(tables, start, end).movement_stats())
-    numbered = surrogate.with_ids(rows, ["user_id", "currency"], start_after=top)
-    store.write_days(NUMBERED_MOVEMENTS, numbered, start, end)
+    key = ["user_id", "date", "currency", "side"]
+    rows = cut_lineage(MartPlan(tables, start, end).movement_stats().withColumn("side", movement_side()))
+    known = store.read("movement_ids", start, end).select(*[F.col(c).alias(f"known_{c}") for c in key], "id")
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"known_{c}")) for c in key])
+    new = rows.join(known, same, "left_anti").select(*key)
+    top = store.read("movement_ids").agg(F.max("id")).first()[0] or 0
+    store.append("movement_ids", cut_lineage(surrogate.with_ids(new, ["user_id", "currency"], start_after=top)))
+    known = store.read("movement_ids", start, end).select(*[F.col(c).alias(f"known_{c}") for c in key], "id")
+    store.write_days(NUMBERED_MOVEMENTS, rows.join(known, same), start, end)
     return store.read(NUMBERED_MOVEMENTS, start, end)
 
 

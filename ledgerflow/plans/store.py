@@ -9,6 +9,11 @@ as it was, so reruns and backfills are idempotent:
   ``movement_stats``) is not present in the result, so its partition is
   overwritten with an empty frame of the mart's schema.
 
+Daily runs and late additions leave small files; ``compact`` merges those of each day. The
+merged day is first written beside the table and noted in a journal. From then until it has
+taken the place of the small files, readers of the store get it from there, so a stop at
+any point loses and doubles nothing; the next write or compaction finishes the exchange.
+
 Rows are rebalanced by ``date`` before writing. Adaptive execution then cuts
 each day into files of the advisory size, splitting a heavy day and packing
 light ones, so the number of files follows the data, not the number of tasks
@@ -30,6 +35,9 @@ from ledgerflow.operators.calendar import calendar
 from ledgerflow.sources.tables import read_if_present
 
 
+#: A day of up to this size is one file; larger ones get a file for each such size begun.
+FILE_BYTES = 128 << 20
+_JOURNAL = "table_name STRING, merged STRING, days ARRAY<DATE>, done BOOLEAN"
 _DAY_DIR = re.compile(r"/date=(\d{4}-\d{2}-\d{2})/")
 
 
@@ -77,13 +85,69 @@ class MartStore:
         schema = self.schemas[name]
         if not self.exists(name):
             return self._empty(schema)
-        df = self.spark.read.schema(schema).parquet(self.path(name))
+        df = self._stored(name)
+        for merged, days in self._unfinished(name):
+            df = df.where(~F.col("date").isin(days)).unionByName(self.spark.read.schema(schema).parquet(merged))
         if start is not None:
             df = df.where(F.col("date") >= F.lit(start))
         if end is not None:
             df = df.where(F.col("date") <= F.lit(end))
         return df.select(schema.fieldNames())
 
+    def _stored(self, name: str) -> DataFrame:
+        return self.spark.read.schema(self.schemas[name]).parquet(self.path(name))
+
+    def _unfinished(self, name: str) -> list[tuple[str, list[dt.date]]]:
+        """Merged days that have yet to take the place of their small files: their folder and the days."""
+        journal = read_if_present(self.spark, self.path("compactions"), _JOURNAL)
+        if journal is None:
+            return []
+        merges = journal.where(F.col("table_name") == name).groupBy("merged").agg(F.max("days").alias("days"), F.bool_or("done").alias("done"))
+        return [(f"{self.root}/{m.merged}", m.days) for m in merges.where("not done").collect()]
+
+    def _note(self, name: str, merged: str, days: list[dt.date], done: bool) -> None:
+        entry = self.spark.createDataFrame([(name, merged, days, done)], _JOURNAL)
+        entry.coalesce(1).write.mode("append").parquet(self.path("compactions"))
+
+    def _file_sizes(self, path: str) -> DataFrame:
+        """``date, files, bytes`` of every day stored at ``path``, from the file listing alone."""
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+        day = F.regexp_extract("path", _DAY_DIR.pattern, 1).try_cast("date").alias("date")
+        return files.select(day, "length").where("date is not null").groupBy("date").agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+
+    def compact(self, name: str) -> list[dt.date]:
+        """Merge the files of each day that has more than its size calls for; returns these days.
+
+        Other days are not touched. Every row is kept, repeated ones too.
+        """
+        if not self.exists(name):
+            return []
+        self._finish(name)
+        wanted = F.ceil(F.greatest(F.col("bytes"), F.lit(1)) / FILE_BYTES)
+        # One row per day with too many files.
+        crowded = {r.date: r.wanted for r in self._file_sizes(self.path(name)).select("date", "files", wanted.alias("wanted")).where("files > wanted").collect()}
+        if crowded:
+            days, merged = sorted(crowded), f"compacted/{name}-{uuid.uuid4().hex[:12]}"
+            self._write_merged(self._stored(name).where(F.col("date").isin(days)), crowded, f"{self.root}/{merged}", "errorifexists")
+            self._note(name, merged, days, False)
+            self._finish(name)
+        return sorted(crowded)
+
+    def _write_merged(self, rows: DataFrame, files: dict[dt.date, int], path: str, mode: str) -> None:
+        """Write each day's rows as so many files; equal rows share one, so a repeated task writes the same."""
+        sizes = self.spark.createDataFrame(list(files.items()), "date DATE, wanted BIGINT")
+        share = F.pmod(F.xxhash64(*rows.columns), F.col("wanted"))
+        dealt = rows.join(F.broadcast(sizes), "date").withColumn("share", share).repartition("date", "share")
+        dealt.select(rows.columns).write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path)
+
+    def _finish(self, name: str) -> None:
+        """Put merged days in the place of their small files."""
+        for path, days in self._unfinished(name):
+            merged = self.spark.read.schema(self.schemas[name]).parquet(path)
+            files = {r.date: r.files for r in self._file_sizes(path).collect()}
+            self._write_merged(merged, files, self.path(name), "overwrite")
+            self._note(name, path.removeprefix(f"{self.root}/"), days, True)
+
     def read_days(self, name: str, days: list[dt.date]) -> DataFrame:
         """The stored rows of the given days only (partition pruning)."""
         return self.read(name).where(F.col("date").isin(list(days)))
@@ -117,13 +181,20 @@ class MartStore:
 
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows to a table beside those stored, about one file a day."""
+        self._finish(name)
         rows = df.select(self.schemas[name].fieldNames()).hint("rebalance", F.col("date"))
         rows.write.mode("append").partitionBy("date").parquet(self.path(name))
 
     def _replace(self, name: str, rows: DataFrame, before: set[dt.date]) -> None:
+        self._finish(name)
         schema = self.schemas[name]
         replace_partitions(rows.select(schema.fieldNames()), self.path(name), "date", before)
 
+    def files_of_days(self, name: str) -> DataFrame:
+        """``date, row_count, files`` of every stored day with rows."""
+        rows = self._stored(name).select("date", F.col("_metadata.file_path").alias("file"))
+        return rows.groupBy("date").agg(F.count("*").alias("row_count"), F.count_distinct("file").cast("int").alias("files"))
+
     def write_currencies(self, currencies: DataFrame, null_rows: DataFrame | None = None) -> DataFrame:
         """Overwrite the currency dimension, sorted, and return it as stored.
 

@@ -125,6 +125,15 @@ LOGIN_HISTORY = _schema(
     ("seen_entry", LongType()),
 )
 
+# The permanent id of each movement_stats row; ``side`` tells apart rows whose user or currency is null.
+MOVEMENT_IDS = _schema(
+    ("user_id", StringType()),
+    ("date", DateType()),
+    ("currency", StringType()),
+    ("side", StringType()),
+    ("id", LongType()),
+)
+
 MART_SCHEMAS: dict[str, StructType] = {
     "movement_stats": MOVEMENT_STATS,
     "user_balance": USER_BALANCE,
@@ -132,6 +141,7 @@ MART_SCHEMAS: dict[str, StructType] = {
     "login_stats": LOGIN_STATS,
     "user_status": USER_STATUS,
     "movement_stats_numbered": MOVEMENT_STATS_NUMBERED,
+    "movement_ids": MOVEMENT_IDS,
     "login_history": LOGIN_HISTORY,
 }
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from conftest import GOLDEN_END, GOLDEN_START, D, rows, ts
@@ -54,6 +55,19 @@ def test_withdrawal_last_login(spark, golden):
     }
 
 
+def test_withdrawal_last_login_of_a_busy_account(spark):
+    chance = random.Random(5)
+    moment = lambda: ts("2024-03-30 22:00:00") + dt.timedelta(minutes=10 * chance.randrange(300), microseconds=chance.choice([0, 999_999]))
+    logins = [(i, moment(), chance.choice(["hot", "hot", "cold"]), chance.choice(["login", "login", "LOGIN"])) for i in range(60)]
+    paid = [(i, moment(), chance.choice(["hot", "cold", "none"]), 1.0, "app", "mxn", "complete") for i in range(300)]
+    got = accounts.withdrawal_last_login(spark.createDataFrame(paid, schemas.WITHDRAWALS), spark.createDataFrame(logins, schemas.USER_EVENTS))
+    want = {}
+    for i, at, user, *_ in paid:
+        last = max((t for _, t, u, name in logins if u == user and name == "login" and t <= at), default=None)
+        want[i] = last, None if last is None else (at - last) // dt.timedelta(seconds=1)
+    assert {r.id: (r.last_login, r.seconds_since_login) for r in got.collect()} == want
+
+
 def test_answers_from_stored_marts(spark, golden, tmp_path):
     store = MartStore(spark, str(tmp_path / "marts"))
     pipeline.build_range(store, golden, GOLDEN_START, GOLDEN_END)

@@ -5,10 +5,13 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import replace
 
+import pytest
 from conftest import GOLDEN_END, GOLDEN_START, rows, ts
+from pyspark.sql import functions as F
 
 from ledgerflow import schemas
 from ledgerflow.plans import pipeline
+from ledgerflow.plans import store as store_module
 from ledgerflow.plans.marts import MartPlan
 from ledgerflow.plans.store import MartStore
 from ledgerflow.schemas import MARTS
@@ -79,6 +82,82 @@ def test_surrogate_ids_continue(spark, golden, tmp_path):
     assert sorted(later) == list(range(len(first) + 1, len(first) + len(later) + 1))
 
 
+def test_rebuilt_rows_keep_their_ids(spark, golden, tmp_path):
+    store = MartStore(spark, str(tmp_path))
+
+    def numbered(tables):
+        found = pipeline.number_movement_stats(store, tables, GOLDEN_START, GOLDEN_END).withColumn("side", pipeline.movement_side())
+        return {(r.user_id, r.date, r.currency, r.side): r.id for r in found.collect()}
+
+    first = numbered(golden)
+    assert {k[3] for k in first if k[0] is None} == {"deposit", "withdrawal"}
+    fewer = numbered(golden.replace(deposit=golden.deposit.where("currency <> 'btc'").withColumn("amount", F.col("amount") * 2)))
+    assert fewer == {k: v for k, v in first.items() if k[2] != "btc"}
+    renamed = golden.replace(deposit=golden.deposit.withColumn("currency", F.regexp_replace("currency", "btc", "xbt")))
+    again = numbered(renamed)
+    (new,) = [v for k, v in again.items() if k not in first]
+    assert new == max(first.values()) + 1 and {k: v for k, v in again.items() if k in first} == fewer
+    assert numbered(renamed) == again and numbered(golden) == first
+
+
+def scattered(spark, store, mart="movement_stats"):
+    """Two days of rows, one of them repeated, in several files a day; one day is a single file already."""
+    rows = [(f"u{i % 7}", dt.date(2020, 1, 1 + i % 2), "mxn", 1, float(i % 3), 0, 0.0) for i in range(40)]
+    spark.createDataFrame(rows, schemas.MOVEMENT_STATS).repartition(6).write.partitionBy("date").parquet(store.path(mart))
+    store.append(mart, spark.createDataFrame([("u1", dt.date(2020, 1, 5), "mxn", 1, 1.0, 0, 0.0)], schemas.MOVEMENT_STATS))
+    return rows + [("u1", dt.date(2020, 1, 5), "mxn", 1, 1.0, 0, 0.0)]
+
+
+def test_compaction_merges_crowded_days_only(spark, tmp_path):
+    store = MartStore(spark, str(tmp_path))
+    want = sorted(scattered(spark, store))
+    untouched = {p.name for p in tmp_path.glob("movement_stats/date=2020-01-05/*.parquet")}
+    assert store.compact("movement_stats") == [dt.date(2020, 1, 1), dt.date(2020, 1, 2)]
+    assert rows(store.read("movement_stats")) == want
+    assert [r.files for r in store.files_of_days("movement_stats").collect()] == [1, 1, 1]
+    assert {p.name for p in tmp_path.glob("movement_stats/date=2020-01-05/*.parquet")} == untouched
+    assert store.compact("movement_stats") == [] and store.compact("user_balance") == []
+
+
+def test_large_days_keep_several_files(spark, tmp_path, monkeypatch):
+    store = MartStore(spark, str(tmp_path))
+    want = sorted(scattered(spark, store))
+    monkeypatch.setattr(store_module, "FILE_BYTES", 4000)
+    store.compact("movement_stats")
+    assert rows(store.read("movement_stats")) == want
+    assert all(1 <= r.files <= 4 for r in store.files_of_days("movement_stats").collect())
+
+
+@pytest.mark.parametrize("stop_at", ["_note", "_write_merged", "half"])
+def test_a_stopped_compaction_loses_and_doubles_nothing(spark, tmp_path, monkeypatch, stop_at):
+    store = MartStore(spark, str(tmp_path))
+    want = sorted(scattered(spark, store))
+    whole = MartStore._write_merged
+
+    def stop(self, rows, files, path, mode):
+        if mode != "overwrite":
+            return whole(self, rows, files, path, mode)
+        if stop_at == "half":  # one day has been exchanged, another is gone
+            whole(self, rows.where("date = '2020-01-01'"), files, path, mode)
+            whole(self, rows.where("date = '2020-01-01'").withColumn("date", F.lit(dt.date(2020, 1, 2))), files, path, mode)
+        raise InterruptedError
+
+    def fail(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched:
+        patched.setattr(MartStore, "_note" if stop_at == "_note" else "_write_merged", fail if stop_at == "_note" else stop)
+        with pytest.raises(InterruptedError):
+            store.compact("movement_stats")
+        assert rows(store.read("movement_stats")) == want
+    # The next write finishes the exchange before it replaces its own day.
+    day = dt.date(2020, 1, 5)
+    store.write_days("movement_stats", store.read("movement_stats").limit(0), day, day)
+    store.compact("movement_stats")
+    assert rows(store.read("movement_stats")) == [r for r in want if r[1] != day]
+    assert rows(spark.read.parquet(store.path("movement_stats")).select(schemas.MOVEMENT_STATS.fieldNames())) == [r for r in want if r[1] != day]
+
+
 def test_scheduled_catchup_equals_backfill(spark, golden, tmp_path):
     a = MartStore(spark, str(tmp_path / "a"))
     pipeline.scheduled_catchup(a, golden, GOLDEN_START, GOLDEN_END)
