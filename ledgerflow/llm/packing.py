@@ -19,13 +19,13 @@ from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
-
 from ledgerflow.llm.texts import limit_batches
 from ledgerflow.session import cut_lineage
 
@@ -37,7 +37,7 @@ SHARE = 60_000
 _REMEMBERED = 600_000
 #: A word and ASCII punctuation after it.
 _WORD = re.compile(r"([^\W\d_]+)([!-/:-@\[-`{-~]*)")
-_CONTROLS = re.compile("[\x1c-\x1f]")
+_CONTROLS = r"[\x1c-\x1f]"
 _CHUNKS = re.compile(r"(?:\S|[\x1c-\x1f])+")
 #: Tries of the local search for each underfull sequence.
 _TRIES = 200
@@ -85,7 +85,8 @@ class ChunkEncoder:
             if match := _WORD.fullmatch(chunk):
                 word, end = match.groups()
                 # A capital sigma lower-cases by its place in Python, but not in the vocabulary's library.
-                if (lower := word.lower()).isalpha() and "Σ" not in word:
+                # Letters that normalisation takes apart may end in a mark, which belongs to the punctuation.
+                if (lower := word.lower()).isalpha() and "Σ" not in word and (word.isascii() or is_normalized("NFC", word)):
                     parts[chunk] = lower, end
         words = list({word for word, _ in parts.values()}.difference(known))
         for at in range(0, len(words), 500):
@@ -96,15 +97,29 @@ class ChunkEncoder:
         known[""] = b""
         known.update((c, known[word] + known[end]) for c, (word, end) in parts.items() if c != word)
 
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
-        # str.split() also splits on four control characters that are not white space.
-        chunked = [_CHUNKS.findall(t) if _CONTROLS.search(t) else t.split() for t in texts]
-        distinct = set().union(*chunked)
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after the other, and the bounds of each text's."""
+        if pc.any(pc.match_substring_regex(texts, _CONTROLS)).as_py():
+            # The kernel also splits on four control characters that are not white space.
+            chunks = pa.array([_CHUNKS.findall(t) for t in texts.to_pylist()], pa.list_(pa.string()))
+        else:
+            chunks = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(texts))
+        encoded = chunks.flatten().dictionary_encode()
+        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self._known) > _REMEMBERED:  # the common chunks are among those at hand
             self._known = {c: ids for c in distinct if (ids := self._known.get(c)) is not None}
-        self._learn([c for c in distinct if c not in self._known])
-        return [b"".join(map(self._known.__getitem__, chunks)) for chunks in chunked]
+        each = list(map(self._known.get, distinct))
+        new = [i for i, ids in enumerate(each) if ids is None]
+        self._learn([distinct[i] for i in new])
+        for i in new:
+            each[i] = self._known[distinct[i]]
+        ids = np.frombuffer(b"".join(each), "<u4")
+        size = np.fromiter(map(len, each), np.int64, len(each)) // 4
+        first = np.cumsum(size) - size
+        chunk = encoded.indices.to_numpy()
+        stops = np.r_[0, np.cumsum(size[chunk])]
+        places = np.repeat(first[chunk] - stops[:-1], size[chunk]) + np.arange(stops[-1])
+        return ids[places], stops[chunks.offsets.to_numpy() - chunks.offsets[0].as_py()]
 
 
 _encoders: dict[str, ChunkEncoder] = {}
@@ -128,11 +143,12 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str, text_col: st
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(tokenizer_file)
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
                 rows, starts, lengths, sums = [], [], [], []
-                for i, ids in enumerate(encode(part.column("text").to_pylist())):
-                    ids += end
+                every, bounds = encode(part.column("text"))
+                for i, (first, stop) in enumerate(zip(bounds.tolist(), bounds[1:].tolist())):
+                    ids = every[first:stop].tobytes() + end
                     for start in range(0, len(ids), 4 * capacity):
                         own = ids[start : start + 4 * capacity]
                         rows.append(i)

@@ -3,6 +3,7 @@ import random
 import struct
 import zlib
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -34,7 +35,17 @@ def test_chunk_ids_equal_the_library(folder):
     file = f"{folder}/word_bpe_49k.json"
     texts = odd_texts()
     library = Tokenizer.from_file(file).encode_batch(texts, add_special_tokens=False)
-    assert [struct.pack(f"<{len(e.ids)}I", *e.ids) for e in library] == packing.ChunkEncoder(file)(texts)
+    ids, bounds = packing.ChunkEncoder(file)(pa.array(texts))
+    assert [e.ids for e in library] == [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])]
+
+
+def test_chunk_ids_of_every_letter_before_punctuation(folder):
+    """Normalisation takes some letters apart; their marks then belong to what follows."""
+    file = f"{folder}/word_bpe_49k.json"
+    texts = [f"{c}, a{c}.b {c}'s x{c}! {c}{c}" for c in map(chr, range(0x110000)) if c.isalpha() and not "\u3400" < c < "\ud7a4" and c < "\U00020000"]
+    library = Tokenizer.from_file(file).encode_batch_fast(texts, add_special_tokens=False)
+    ids, bounds = packing.ChunkEncoder(file)(pa.array(texts))
+    assert not [t for t, e, a, b in zip(texts, library, bounds, bounds[1:]) if e.ids != ids[a:b].tolist()]
 
 
 def test_count_column_handles_nulls(spark, folder):
