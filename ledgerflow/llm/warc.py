@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.texts import limit_batches
+from ledgerflow.session import cut_lineage
 
 #: Payloads with fewer bytes are always stored in full.
 MIN_REVISIT_BYTES = 100
@@ -34,21 +35,24 @@ _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-L
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def plan_records(pages: DataFrame, id_col: str, url_col: str, payload_col: str) -> DataFrame:
-    """``id, url, payload, digest, refers_to`` per page, payloads that occur again left out.
+def plan_records(pages: DataFrame, id_col: str, url_col: str, payload_col: str, archives: int) -> DataFrame:
+    """``id, url, payload, digest, refers_to`` per page, payloads that occur again left out, dealt to ``archives`` partitions.
 
-    Only ids and digests are compared; payloads move once, to their archives.
+    Only ids and digests are compared. The revisits they give are stored first and dealt
+    like the pages, so payloads move once, to their archives.
     """
     payload = F.coalesce(F.col(payload_col), F.lit("")).cast("binary")
     digests = pages.select(F.col(id_col).alias("id"), F.sha2(payload, 256).alias("digest"), F.length(payload).alias("size"))
     large = digests.filter(F.col("size") >= MIN_REVISIT_BYTES).select("id", "digest")
     first = large.groupBy("digest").agg(F.min("id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    revisits = large.join(first, "digest").filter(~F.col("id").eqNullSafe(F.col("refers_to"))).distinct()
+    record = F.concat("digest", F.coalesce(F.concat(F.lit("="), F.col("id").cast("string")), F.lit(""))).alias("record")
+    revisits = large.join(first, "digest").filter(~F.col("id").eqNullSafe(F.col("refers_to"))).select(record, "refers_to").distinct()
+    revisits = cut_lineage(revisits).withColumn("revisit", F.lit(True))
     full = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
-    same = full["id"].eqNullSafe(revisits["id"]) & (full["digest"] == revisits["digest"])
-    revisit = revisits["digest"].isNotNull()
-    return full.join(revisits, same, "left").select(
-        full["id"], "url", F.when(~revisit, F.col("payload")).alias("payload"), full["digest"], "refers_to", revisit.alias("revisit")
+    full = full.withColumn("record", record).repartition(archives, "record")
+    revisit = F.coalesce("revisit", F.lit(False))
+    return full.join(revisits.repartition(archives, "record"), "record", "left").select(
+        "id", "url", F.when(~revisit, F.col("payload")).alias("payload"), "digest", "refers_to", revisit.alias("revisit")
     )
 
 
@@ -117,9 +121,8 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     """
     limit_batches(pages.sparkSession)
     size = pages.agg(F.sum(F.octet_length(F.coalesce(F.col(payload_col), F.lit(""))))).first()[0] or 0
-    records = plan_records(pages, id_col, url_col, payload_col)
-    archives = records.repartition(size // ARCHIVE_BYTES + 1)
-    frames = archives.mapInArrow(_frames, "frame binary").select(F.col("frame").cast("string"))
+    records = plan_records(pages, id_col, url_col, payload_col, size // ARCHIVE_BYTES + 1)
+    frames = records.mapInArrow(_frames, "frame binary").select(F.col("frame").cast("string"))
     frames.write.option("lineSep", _EMPTY_FRAME.decode("latin-1")).text(folder)
 
 
