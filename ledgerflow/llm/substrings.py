@@ -107,7 +107,8 @@ def _marked(runs: DataFrame) -> DataFrame:
     ``whole`` runs occur again with their whole passage. ``compared`` are the others,
     and one occurrence of each whole passage whose seed others have too.
     """
-    seeded = runs.join(_repeated(runs, "seed"), "seed")
+    # Only the seeds are grouped first; few runs are left after the join with them.
+    seeded = cut_lineage(runs.join(cut_lineage(_repeated(runs, "seed")), "seed"))
     place = F.struct("id", "text_hash", "first")
     passages = seeded.groupBy("seed", "passage").agg(F.count("*").alias("n"), F.min(place).alias("chosen"))
     mixed = passages.groupBy("seed").agg(F.min("n").alias("fewest"), F.max("n").alias("most")).filter("fewest = 1 and most > 1")
@@ -162,8 +163,8 @@ def remove_repeated_passages(
 
     # Both joins below read one shuffle of the texts.
     beside = lambda found: texts.join(found, same_document(texts, found), "left")
-    windows = _open_windows(beside(marked).select(*[texts[c] for c in texts.columns], "runs"), window)
-    again = windows.join(_repeated(windows, "hash"), "hash")
+    windows = cut_lineage(_open_windows(beside(marked).select(*[texts[c] for c in texts.columns], "runs"), window))
+    again = windows.join(cut_lineage(_repeated(windows, "hash")), "hash")
     spans = marked.select("id", "text_hash", F.explode(F.filter("runs", lambda r: r["whole"])).alias("run")).select(
         "id", "text_hash", "run.first", "run.last"
     )
