@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.places import with_places
 from ledgerflow.llm.texts import limit_batches
+from ledgerflow.session import cut_lineage
 
 #: Whatever lies between words: ASCII other than letters and digits.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -134,6 +135,7 @@ def resample(
     chance = (F.conv(F.substring(F.sha2(text.cast("binary"), 256), 1, 8), 16, 10).cast("double") + 0.5) / 2.0**32
     scored = weighed.withColumn("score", F.col("weight") + F.floor(-SCALE * F.log(-F.log(chance))))
     # Documents too short to be drawn come last, as a group of their own.
+    scored = cut_lineage(scored)  # the ranking reads it twice
     placed = with_places(scored.withColumn("short", F.col("n_words") < min_words), ["short"], [F.col("score").desc(), F.col(id_col)])
     drawn = ~F.col("short") & (F.col("place") < F.floor(F.col("size") * percent / 100))
     return placed.select(id_col, "n_features", "weight", "score", F.when(drawn, F.col("place") + 1).alias("rank"))
