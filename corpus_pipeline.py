@@ -24,12 +24,18 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies, that with the smallest id; one without an id only if none has one."""
-    # Ids may be missing or repeated, so rows are told apart by a number, which must be stored to stay the same.
-    numbered = cut_lineage(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("number")))
-    key = F.struct(F.col("doc.doc_id").isNull().alias("no_id"), F.col("doc.doc_id").alias("doc_id"), "number")
-    groups = simhash.near_duplicate_components(numbered.select(key.alias("key"), F.col("doc.text").alias("text")), "key")
-    first = groups.filter("key.number = component_id.number").select("key.number")
-    return numbered.join(first, "number", "left_semi").select("doc.*")
+    # Ids may be missing or repeated, so a document is known by its id and text; rows equal in both are copies.
+    keyed = identified(docs, carry=docs.columns)
+    key = F.struct(F.col("id").isNull().alias("no_id"), "id", "text_hash").alias("key")
+    groups = simhash.near_duplicate_components(keyed.select(key, "text"), "key")
+    counted = groups.groupBy("key").agg(F.count("*").alias("n"), F.first("component_id").alias("first"))
+    # Most documents have no copy: only those that have one are looked up.
+    stays = F.col("key").eqNullSafe(F.col("first"))
+    copied = cut_lineage(counted.withColumn("stays", stays).filter("n > 1 or not stays").select("key.id", "key.text_hash", "stays"))
+    single = keyed.join(copied, same_document(keyed, copied), "left_anti")
+    first = copied.filter("stays")
+    once = keyed.join(first, same_document(keyed, first), "left_semi").dropDuplicates(["id", "text_hash"])
+    return single.union(once).select("row.*")
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
