@@ -13,11 +13,10 @@ State, all under one root folder and written per micro-batch ``N``:
   bucket of the id. A batch reads only the buckets of its own ids to find
   which of them now carry two different rows.
 * ``retracted/batch_id=N``: ids that became repeated in batch ``N``. Their
-  earlier clean lines are copied into ``quarantine/batch_id=N`` and are left
-  out when the clean table is read.
+  earlier lines count as quarantined for that reason when the tables are read.
 
-Work per batch follows the batch and the index buckets it touches, never a
-rewrite of earlier lines. Each landed line ends in exactly one of the clean
+Work per batch follows the batch and the index buckets it touches; earlier lines
+are neither read nor rewritten. Each landed line ends in exactly one of the clean
 rows and the quarantine; blank and all-empty lines in neither.
 """
 
@@ -38,7 +37,7 @@ from ledgerflow.sources.tables import read_or_empty
 # more buckets mean less of the index read per batch; size it to the history.
 ID_BUCKETS = 64
 
-_QUARANTINE_SCHEMA = "file_name STRING, line_no BIGINT, line STRING, reasons ARRAY<STRING>"
+_QUARANTINE_SCHEMA = "file_name STRING, line_no BIGINT, line STRING, reasons ARRAY<STRING>, id BIGINT"
 
 
 def _bucket(buckets: int) -> F.Column:
@@ -93,16 +92,10 @@ def quarantine_batch(
 
         checked = snapshots.check_parsed(parsed, table, known_users, repeated_ids=repeated_now)
         clean = checked.where(F.size("reasons") == 0).select("file_name", "line_no", "line", *names)
-        bad = checked.where(F.size("reasons") > 0).select("file_name", "line_no", "line", "reasons")
+        bad = checked.where(F.size("reasons") > 0)
+        bad = bad.select("file_name", "line_no", "line", "reasons", (F.col("id") if "id" in names else F.lit(None).cast("bigint")).alias("id"))
         if newly is not None:
-            # Earlier clean lines of ids that became repeated move to the quarantine.
-            earlier_clean = read_or_empty(spark, f"{root}/clean", line_schema + ", batch_id BIGINT").where(
-                F.col("batch_id") < F.lit(batch_id)
-            )
-            moved = earlier_clean.join(newly, "id", "left_semi").select(
-                "file_name", "line_no", "line", F.array(F.lit("repeated_id")).alias("reasons")
-            )
-            bad = bad.unionByName(moved)
+            # Readers move earlier lines of ids that became repeated to the quarantine.
             newly.write.mode("overwrite").parquet(f"{root}/retracted/batch_id={batch_id}")
         clean.write.mode("overwrite").parquet(f"{root}/clean/batch_id={batch_id}")
         bad.write.mode("overwrite").parquet(f"{root}/quarantine/batch_id={batch_id}")
@@ -146,6 +139,14 @@ def read_clean(spark: SparkSession, root: str, table: str = "deposit") -> DataFr
     return lines.select(*names).distinct()
 
 
-def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Every quarantined line with its reasons."""
-    return read_or_empty(spark, f"{root}/quarantine", _QUARANTINE_SCHEMA)
+def read_quarantine(spark: SparkSession, root: str, table: str = "deposit") -> DataFrame:
+    """Every quarantined line with all its reasons, those that later files gave it included."""
+    lines = read_or_empty(spark, f"{root}/quarantine", _QUARANTINE_SCHEMA)
+    if "id" in snapshots.FIELDS[table]:
+        repeated = read_or_empty(spark, f"{root}/retracted", "id BIGINT").distinct().withColumn("repeated", F.lit(True))
+        clean = read_or_empty(spark, f"{root}/clean", _line_schema(table)).join(repeated, "id", "left_semi")
+        clean = clean.select("file_name", "line_no", "line", F.array().cast("array<string>").alias("reasons"), "id")
+        known = F.coalesce("repeated", F.lit(False)) & ~F.array_contains("reasons", "repeated_id")
+        reasons = F.when(known, F.array_append("reasons", F.lit("repeated_id"))).otherwise(F.col("reasons"))
+        lines = lines.select(clean.columns).unionByName(clean).join(repeated, "id", "left").withColumn("reasons", reasons)
+    return lines.select("file_name", "line_no", "line", "reasons")

@@ -110,6 +110,7 @@ def test_quarantine_stream_rejudges_earlier_lines(spark, tmp_path):
         "1,2024-01-01 10:00:00,u1,5.0,mxn,complete\n"
         "2,2024-01-01 11:00:00,u1,abc,mxn,complete\n"
         ",,,,,\n"
+        "4,2024-01-01 11:00:00,u1,abc,mxn,complete\n"
     )
     known = spark.createDataFrame([("u1",)], schemas.USERS)
     root, cp = str(tmp_path / "state"), str(tmp_path / "cp")
@@ -119,6 +120,7 @@ def test_quarantine_stream_rejudges_earlier_lines(spark, tmp_path):
         "id,event_timestamp,user_id,amount,currency,tx_status\n"
         "1,2024-01-01 10:00:00,u1,6.0,mxn,complete\n"
         "3,2024-01-01 12:00:00,u1,1.0,mxn,complete\n"
+        "4,2024-01-01 11:00:00,u1,8.0,mxn,complete\n"
     )
     quarantine.run_quarantine_stream(spark, str(tmp_path / "files"), root, cp, known_users=known)
     assert [r.id for r in quarantine.read_clean(spark, root).collect()] == [3]
@@ -126,5 +128,7 @@ def test_quarantine_stream_rejudges_earlier_lines(spark, tmp_path):
     assert bad == [
         ("landing/deposit/a.csv", 2, ("repeated_id",)),
         ("landing/deposit/a.csv", 3, ("bad_value",)),
+        ("landing/deposit/a.csv", 5, ("bad_value", "repeated_id")),
         ("landing/deposit/b.csv", 2, ("repeated_id",)),
+        ("landing/deposit/b.csv", 4, ("repeated_id",)),
     ]
