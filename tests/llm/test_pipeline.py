@@ -54,3 +54,10 @@ def test_copies_go_and_other_texts_stay_whatever_their_ids(spark, tmp_path):
     rows = [(i, t, "en", "web", len(t), None) for i, t in [(None, a), (None, a), (None, b), (5, c), (5, d), (6, c), (None, d)]]
     left = corpus_pipeline.near_duplicates(spark, spark.createDataFrame(rows, COLUMNS), str(tmp_path))
     assert sorted((r.text, r.doc_id) for r in left.collect()) == sorted([(a, None), (b, None), (c, 5), (d, 5)])
+
+
+def test_columns_named_like_results_stay_as_they_are(spark, tmp_path):
+    text = " ".join(sentence(random.Random(3), 80))
+    docs = spark.createDataFrame([(1, text, "en", "web", len(text), "far", "yes")], COLUMNS.replace("row", "distance") + ", kept string")
+    left = corpus_pipeline.quality_rules(spark, docs, str(tmp_path))
+    assert left.schema == docs.schema and left.collect() == docs.collect()
