@@ -19,7 +19,9 @@ from ledgerflow.sources.tables import read_table
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the base rules or are outliers of their language and source."""
-    return outliers.judge_documents(docs).filter("kept").select(docs.columns)
+    # Documents stay apart from the results, whose names their columns may have.
+    whole = docs.select(F.struct("*").alias("document"), "text", "lang", "source")
+    return outliers.judge_documents(whole, carry=["document"]).filter("kept").select("document.*")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
