@@ -7,8 +7,9 @@ the fit settles, and the fit with the smallest determinant is kept. Junk cannot
 the estimate towards itself while it is clearly less than half of the rows. All
 different rows take part, copies once; every step is an aggregation that Spark
 pre-aggregates per task, so a source that holds a third of the corpus costs no more
-per task than others. Documents of small sources are judged by a fit over their
-language, and where that is small too, over all documents.
+per task than others. A source's fit is blended with that of its language, and that
+with the fit of all documents, by the number of rows behind it: the fewer documents a
+source has, the more its language decides.
 """
 
 from __future__ import annotations
@@ -35,8 +36,10 @@ SETTLED = 0.01
 ROW_STARTS = 2
 #: Chance that an ordinary document of normally distributed statistics is rejected.
 TAIL = 1e-6
-#: Groups with fewer documents give no usable covariance and are judged by a wider group.
-MIN_GROUP = 50
+#: A wider group's fit counts as much as this many rows of the group itself.
+WIDER_ROWS = 50
+#: Parts that the rows of one group are split into wherever they meet its fit.
+PARTS = 32
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _SYMBOLS = np.frombuffer(b"#*$%&|<>", np.uint8)
@@ -151,8 +154,13 @@ def _shape(dims: int):
     return shape
 
 
+def _for_parts(fits: DataFrame) -> DataFrame:
+    """Every fit once for each part of its group's rows."""
+    return fits.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+
+
 def robust_fit(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """``keys, centre, whitening, median_distance`` of each group.
+    """``keys, centre, whitening, median_distance, size`` of each group.
 
     ``rows`` has non-null ``keys`` and an array column ``vector``. Every step but a
     fit's last lowers its determinant, which the floors bound, so all fits settle.
@@ -160,11 +168,12 @@ def robust_fit(rows: DataFrame, keys: list[str]) -> DataFrame:
     dims = len(STATISTICS)
     each = [*keys, "start"]
     x = [F.col("vector")[i] for i in range(dims)]
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("vector"), F.lit(PARTS)).cast("int"))
     moving, fits = _starts(rows, keys, dims), []
     while not fits or not moving.isEmpty():
-        near = rows.join(moving, keys).select(*each, "vector", "log_det", _distance(dims).alias("distance"))
+        near = rows.join(_for_parts(moving), [*keys, "part"]).select(*each, "part", "vector", "log_det", _distance(dims).alias("distance"))
         radius = cut_lineage(near.groupBy(*each).agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("radius")))
-        core = near.join(radius, each).filter("distance <= radius").groupBy(*each).agg(
+        core = near.join(_for_parts(radius), [*each, "part"]).filter("distance <= radius").groupBy(*each).agg(
             F.array(*[F.avg(v) for v in x]).alias("centre"),
             F.array(*[F.avg(x[i] * x[j]) for i in range(dims) for j in range(i + 1)]).alias("products"),
             F.first("log_det").alias("before"),
@@ -174,7 +183,8 @@ def robust_fit(rows: DataFrame, keys: list[str]) -> DataFrame:
         moving = fit.filter(F.col("before") - F.col("log_det") > SETTLED).drop("before")
     best = reduce(DataFrame.union, fits).groupBy(*keys).agg(F.min_by(F.struct("centre", "whitening"), "log_det").alias("fit"))
     best = cut_lineage(best.select(*keys, "fit.*"))
-    scale = rows.join(best, keys).groupBy(*keys).agg(F.percentile_approx(_distance(dims), 0.5, 1000).alias("median_distance"))
+    measured = rows.join(_for_parts(best), [*keys, "part"])
+    scale = measured.groupBy(*keys).agg(F.percentile_approx(_distance(dims), 0.5, 1000).alias("median_distance"), F.count("*").alias("size"))
     return cut_lineage(best.join(scale, keys))
 
 
@@ -183,12 +193,40 @@ def _wider(group: list[str]) -> Column:
     return F.array(*[F.array(*group[:k]).cast("array<string>") for k in range(len(group), -1, -1)])
 
 
-def _pools(rows: DataFrame, group: list[str]) -> DataFrame:
-    """``group, pool``: the narrowest group of at least ``MIN_GROUP`` rows around each group, else that of all rows."""
-    sizes = cut_lineage(rows.groupBy(*group).agg(F.count("*").alias("size"))).select(*group, "size", F.explode(_wider(group)).alias("pool"))
-    totals = sizes.groupBy("pool").agg(F.sum("size").alias("total"))
-    enough = sizes.join(totals, "pool").filter((F.col("total") >= MIN_GROUP) | (F.size("pool") == 0))
-    return cut_lineage(enough.groupBy(*group).agg(F.max_by("pool", F.size("pool")).alias("pool")))
+def _blend(dims: int):
+    # A core narrower than its group overstates distances; the floors may only understate them.
+    middle = chi_square_quantile(0.5, dims)
+
+    @F.pandas_udf("centre array<double>, whitening array<double>")
+    def blend(sizes: pd.Series, medians: pd.Series, centres: pd.Series, whitenings: pd.Series) -> pd.DataFrame:
+        out = []
+        for fits in zip(sizes, medians, centres, whitenings):
+            centre, covariance, wider = np.zeros(dims), np.zeros((dims, dims)), 0
+            for size, median, own_centre, whitening in zip(*fits):
+                root = np.linalg.inv(np.reshape(whitening, (dims, dims)))
+                own = size / (size + wider)
+                centre = own * own_centre + (1 - own) * centre
+                covariance = own * max(1.0, median / middle) * (root @ root.T) + (1 - own) * covariance
+                wider = WIDER_ROWS
+            out.append((centre, np.linalg.inv(np.linalg.cholesky(covariance)).ravel()))
+        return pd.DataFrame(out, columns=["centre", "whitening"])
+
+    return blend
+
+
+def blended_fits(rows: DataFrame, group: list[str]) -> DataFrame:
+    """``group, centre, whitening``: each group's fit, blended with those of the groups around it.
+
+    From all rows down to the group, a fit over n rows weighs n against the
+    ``WIDER_ROWS`` of what is around it. ``rows`` are different rows of ``group, vector``.
+    """
+    pools = rows.select(*group).distinct().select(*group, F.explode(_wider(group)).alias("pool"))
+    members = rows.select(F.explode(_wider(group)).alias("pool"), "vector").distinct()
+    fits = pools.join(robust_fit(cut_lineage(members), ["pool"]), "pool")
+    inwards = F.array_sort(F.collect_list(F.struct(F.size("pool").alias("depth"), "size", "median_distance", "centre", "whitening")))
+    chains = fits.groupBy(*group).agg(inwards.alias("fits"))  # one fit for each level
+    blended = _blend(len(STATISTICS))("fits.size", "fits.median_distance", "fits.centre", "fits.whitening")
+    return cut_lineage(chains.select(*group, blended.alias("fit")).select(*group, "fit.*"))
 
 
 def judge_documents(
@@ -202,10 +240,10 @@ def judge_documents(
     ``base_failed``: fewer than ``MIN_WORDS`` words, or over ``MAX_REPEAT_PERCENT``
     percent of the words in repeated windows; null texts have no words. Documents
     that pass are compared with their group, a null language or source being a
-    group value of its own; ``kept`` is false if the squared Mahalanobis distance,
-    scaled down if the group's median is above that of a normal distribution, exceeds
-    the ``TAIL`` quantile. Groups of fewer than ``MIN_GROUP`` different rows are compared
-    with the group without its last column, and so on up to all documents. Only documents
+    group value of its own; ``kept`` is false if the squared Mahalanobis distance
+    exceeds the ``TAIL`` quantile. A group's fit is widened if its median distance is
+    above that of a normal distribution, and blended with the fits of the group without
+    its last column, and so on up to all documents (see ``blended_fits``). Only documents
     that fail the base rules can have a null distance. Columns of ``docs`` named like a
     result are replaced.
     """
@@ -218,12 +256,8 @@ def judge_documents(
     failed = (F.col("m.n_words") < MIN_WORDS) | (100 * F.col("m.n_repeat_words") > MAX_REPEAT_PERCENT * F.col("m.n_words"))
     measured = cut_lineage(measured.drop("text").withColumn("base_failed", failed))
     rows = cut_lineage(measured.filter("not base_failed").select(*group, "m.vector").distinct())
-    pools = _pools(rows, group)
-    members = rows.select(F.explode(_wider(group)).alias("pool"), "vector").join(pools.select("pool").distinct(), "pool", "left_semi")
-    fit = cut_lineage(pools.join(robust_fit(cut_lineage(members.distinct()), ["pool"]), "pool").drop("pool"))
-    # A core narrower than its group overstates distances; the floors may only understate them.
-    middle = chi_square_quantile(0.5, len(STATISTICS))
-    scaled = _distance(len(STATISTICS)) * middle / F.greatest("median_distance", F.lit(middle))
-    judged = measured.withColumn("vector", F.col("m.vector")).join(fit, group, "left").withColumn("distance", scaled)
+    fit = blended_fits(rows, group)
+    parted = measured.withColumn("vector", F.col("m.vector")).withColumn("part", (F.monotonically_increasing_id() % PARTS).cast("int"))
+    judged = parted.join(_for_parts(fit), [*group, "part"], "left").withColumn("distance", _distance(len(STATISTICS)))
     near = F.coalesce(F.col("distance") <= chi_square_quantile(TAIL, len(STATISTICS)), F.lit(True))
     return judged.select("row.*", *[f"m.{c}" for c in COUNTS], "distance", "base_failed", (~F.col("base_failed") & near).alias("kept"))

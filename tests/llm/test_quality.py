@@ -95,3 +95,17 @@ def test_scores_of_odd_texts_and_one_class(spark):
     model = quality_model.fit_quality(docs.select("statistics", (F.col("n_chars") > 100).cast("int").alias("label")))
     scores = [r.score for r in quality_model.with_score(docs, model).collect()]
     assert len(scores) == len(documents()) and all(0 <= s <= 1 for s in scores)
+
+
+def test_one_more_document_hardly_moves_a_fit(spark):
+    # Made-up vectors: a small source unlike the large one beside it grows by one row at a time.
+    chance = np.random.default_rng(6)
+    large = [("web", v.tolist()) for v in chance.normal(0, 1, (400, 6))]
+    small = [("forum", v.tolist()) for v in chance.normal(4, 1, (400, 6))]
+
+    def centre(n):
+        fits = outliers.blended_fits(spark.createDataFrame(large + small[:n], "source string, vector array<double>"), ["source"])
+        return np.mean(fits.filter("source = 'forum'").first().centre)
+
+    few, below, above, many = map(centre, (1, 49, 51, 400))
+    assert few < 1 < below < many and abs(above - below) < 0.5 and abs(many - 4) < 0.8
