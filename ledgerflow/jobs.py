@@ -20,7 +20,7 @@ from ledgerflow import schemas
 from ledgerflow.operators import movements, payload_schema, payloads, quality
 from ledgerflow.operators.cleaning import clean_rows
 from ledgerflow.operators.inference import infer_types
-from ledgerflow.plans import accounts, ingest, mart_questions, pipeline, questions, rolling
+from ledgerflow.plans import accounts, ingest, mart_questions, pipeline, questions, restated, rolling
 from ledgerflow.plans.marts import MartPlan
 from ledgerflow.plans.store import MartStore
 from ledgerflow.session import new_run_dir
@@ -413,6 +413,11 @@ def withdrawal_last_login(spark, source_dir) -> DataFrame:
     return accounts.withdrawal_last_login(t.withdrawals, t.user_events)
 
 
+def restated_totals(spark, source_dir) -> DataFrame:
+    """How far each day's first reported totals were off, and when the day was complete."""
+    return restated.restated_totals(_tables(spark, source_dir))
+
+
 def rolling_active_users(spark, source_dir, target=None) -> DataFrame:
     """Daily, weekly and monthly active users of every day, estimated from stored daily summaries."""
     store, tables = rolling.summary_store(spark, target or new_run_dir(spark, "active-users")), _tables(spark, source_dir)

@@ -398,6 +398,19 @@ SELECT DISTINCT split_part(line, ',', 1) AS user_id FROM snapshot_lines
 WHERE file_name LIKE 'landing/users/%' AND line_no > 1
   AND trim(line) <> '' AND split_part(line, ',', 1) <> ''"""
 
+RESTATED_TOTALS = " UNION ALL ".join(
+    f"""
+SELECT '{t}' AS table_name, date, currency,
+       count(*) FILTER (arrived = date) AS first_rows,
+       coalesce(sum(amount) FILTER (arrived = date), 0) AS first_amount,
+       count(*) AS final_rows, sum(amount) AS final_amount, max(arrived) AS complete_on
+FROM (SELECT *, CASE WHEN id IS NULL THEN date
+                     ELSE max(date) OVER (PARTITION BY id IS NULL ORDER BY id) END AS arrived
+      FROM (SELECT DISTINCT *, CAST(event_timestamp AS DATE) AS date FROM {t} WHERE {_VALID}))
+GROUP BY date, currency"""
+    for t in ("deposit", "withdrawals")
+)
+
 # Every statement above, by the name of the job whose result it states.
 BY_JOB: dict[str, str] = {
     "movement_stats": MOVEMENT_STATS,
@@ -443,4 +456,5 @@ BY_JOB: dict[str, str] = {
     "payload_roster_messages": PAYLOAD_ROSTER_MESSAGES,
     "craft_headcount": CRAFT_HEADCOUNT,
     "ingest_user_snapshot": INGEST_USER_SNAPSHOT,
+    "restated_totals": RESTATED_TOTALS,
 }
