@@ -195,3 +195,11 @@ def test_daily_runs_build_on_the_stored_history(spark, golden, tmp_path):
     tables = BaseTables.read(spark, folder)
     pipeline.run_day(store, tables, second)
     assert rows(store.read("login_stats", second, second)) == rows(MartPlan(golden.replace(user_events=without), second, second).login_stats())
+
+
+def test_stored_marts_are_compressed_well(spark, golden, tmp_path):
+    store = MartStore(spark, str(tmp_path / "marts"))
+    pipeline.build_range(store, golden, GOLDEN_START, GOLDEN_END)
+    for mart in MARTS:
+        files = store.read(mart).inputFiles()
+        assert files and all(".zstd." in f for f in files), mart
