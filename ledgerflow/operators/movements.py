@@ -4,12 +4,10 @@ A valid transaction is a row of ``deposit`` or ``withdrawals``, exact repeats
 counted once, with a timestamp and an amount that is not NULL, not NaN and
 above zero. Its status is ignored: failed and pending transactions count.
 
-Plan shape, per side: scan with the date and amount filters pushed down,
-partial+final dedup over every column, then a grouped count of distinct ids
-and a sum. Every step aggregates map-side before it shuffles, so a hot account
-or a hot day costs one partial row per task, not one task for the whole key.
-The two sides meet in a full outer join on (user_id, date, currency); each
-side has at most one row per key there, so the join cannot be skewed.
+Plan shape, per side: scan with the date and amount filters pushed down, then
+one shuffle by (user_id, date, currency). Dedup over every column, the count of
+distinct ids, the sum and the full outer join of the two sides all follow
+without another. A hot account is spread over tasks by day and currency.
 """
 
 from __future__ import annotations
@@ -48,9 +46,9 @@ def daily_flows(
     NULL user ids and currencies group together. Two different rows sharing
     an id both add to the sum but count once.
     """
+    valid = tx.where(on_days(start, end) & valid_amount()).withColumn("date", day_of())
     return (
-        valid_transactions(tx, start, end)
-        .withColumn("date", day_of())
+        dedup_rows(valid.repartition(*MOVEMENT_KEYS))
         .groupBy(*MOVEMENT_KEYS)
         .agg(F.count_distinct("id").alias(count_name), F.sum("amount").alias(amount_name))
     )

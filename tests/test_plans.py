@@ -91,3 +91,8 @@ def test_plan_does_not_grow_with_days(plan, mart):
         return sum(text.count(op) for op in ("Exchange", "Join", "Aggregate", "Window", "Generate"))
 
     assert shape(one) == shape(month)
+
+
+def test_facts_are_shuffled_once(plan):
+    # One shuffle of each side serves the dedup, the counts and the join.
+    assert physical(plan.movement_stats()).count("Exchange") == 2
