@@ -8,11 +8,10 @@ aggregate would need a watermark and would drop rows later than it, and
 exact-repeat elimination without a watermark keeps every row in the state
 store forever. So state lives in tables instead:
 
-1. each micro-batch's valid rows are merged into a raw store partitioned by
-   day (the day's stored rows, union the batch, distinct), which makes exact
-   repeats count once across batches and makes a replayed batch harmless;
+1. each micro-batch's valid rows are appended to a raw store as they are;
 2. the outputs are recomputed for the days the batch touched only, and
-   those days' partitions are replaced.
+   those days' partitions are replaced. Exact repeats count once there, across
+   batches too, which also makes a replayed batch harmless.
 
 Work per batch grows with the days it touches, not with the history. The
 streaming checkpoint records which files were processed, so a stopped job
@@ -23,9 +22,10 @@ is replayed, and both steps are idempotent.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
@@ -41,7 +41,7 @@ def with_date(schema: StructType) -> StructType:
     return StructType(list(schema.fields) + [StructField("date", DateType(), True)])
 
 
-# Raw stores: the distinct valid rows seen so far, by day.
+# Raw stores: the valid rows seen so far, with their day.
 RAW_TABLES = {
     "deposit": with_date(schemas.DEPOSIT),
     "withdrawals": with_date(schemas.WITHDRAWALS),
@@ -73,17 +73,12 @@ def stream_of(spark: SparkSession, folder: str, schema: StructType, max_files: i
     return reader.parquet(folder)
 
 
-def _month(col: str = "date") -> F.Column:
-    return F.trunc(F.col(col), "month")
-
-
 class DailyStreamState:
     """The raw stores and the outputs of one streaming job, under one root folder.
 
-    Raw stores are append-only and partitioned by month, with rows sorted by
-    day inside each file, so reading a few days prunes to their months and the
-    Parquet statistics skip the other days. Outputs are partitioned by day,
-    because a batch replaces the days it touched.
+    Raw stores are append-only and keep rows in the order of arrival. That is nearly
+    the order of time, so the Parquet statistics skip most other days when a few are read.
+    Outputs are partitioned by day, because a batch replaces the days it touched.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -94,49 +89,22 @@ class DailyStreamState:
     def _raw_path(self, name: str) -> str:
         return f"{self.root}/raw/{name}"
 
-    def _raw(self, name: str) -> DataFrame:
-        schema = StructType(list(RAW_TABLES[name].fields) + [StructField("month", DateType())])
-        return read_or_empty(self.spark, self._raw_path(name), schema)
-
-    def read_raw_days(self, name: str, days: list[dt.date]) -> DataFrame:
-        months = sorted({d.replace(day=1) for d in days})
-        return (
-            self._raw(name)
-            .where(F.col("month").isin(months) & F.col("date").isin(list(days)))
-            .drop("month")
-        )
-
-    def merge_raw(self, name: str, rows: DataFrame) -> list[dt.date]:
-        """Append the rows (with ``date``) not yet stored to a raw store; returns the days touched.
-
-        Only the touched days of the store are read, and rows already stored
-        are skipped, so replaying a batch appends nothing.
-        """
-        rows = cut_lineage(rows.select(RAW_TABLES[name].fieldNames()).distinct())
-        days = sorted(r.date for r in rows.select("date").distinct().collect())
-        if days:
-            new = rows.subtract(self.read_raw_days(name, days))
-            (
-                new.withColumn("month", _month())
-                .hint("rebalance", "month")
-                .write.mode("append")
-                .partitionBy("month")
-                .parquet(self._raw_path(name))
-            )
-        return days
+    def append_raw(self, name: str, rows: DataFrame) -> list[dt.date]:
+        """Append rows (with ``date``) to a raw store; returns the days touched."""
+        written = Observation(f"days-{uuid.uuid4().hex[:8]}")
+        rows = rows.select(RAW_TABLES[name].fieldNames()).observe(written, F.collect_set("date").alias("days"))
+        rows.write.mode("append").parquet(self._raw_path(name))
+        return sorted(written.get.get("days") or [])
 
     def raw_days(self, name: str, days: list[dt.date]) -> DataFrame:
-        return self.read_raw_days(name, days).drop("date")
+        """The stored rows of some days; rows that arrived repeatedly are repeated."""
+        stored = read_or_empty(self.spark, self._raw_path(name), RAW_TABLES[name])
+        return stored.where(F.col("date").isin(list(days))).drop("date")
 
 
 def _valid_tx(batch: DataFrame, kind: str) -> DataFrame:
     fields = schemas.BASE_TABLES[kind].fieldNames()
-    return (
-        batch.where(on_days(None, None) & valid_amount())
-        .select(*fields)
-        .distinct()
-        .withColumn("date", day_of())
-    )
+    return batch.where(on_days(None, None) & valid_amount()).select(*fields, day_of().alias("date"))
 
 
 TRANSACTION_OUTPUTS = ("movement_stats", "currency_flow", "active_users")
@@ -151,7 +119,7 @@ def transaction_batch(
         touched: set[dt.date] = set()
         for kind in schemas.TRANSACTION_TABLES:
             part = batch.where(F.col("_kind") == F.lit(kind)).drop("_kind")
-            touched.update(state.merge_raw(kind, _valid_tx(part, kind)))
+            touched.update(state.append_raw(kind, _valid_tx(part, kind)))
         days = sorted(touched)
         if not days:
             return
@@ -215,13 +183,8 @@ def run_transaction_stream(
 
 def login_batch(state: DailyStreamState) -> Callable:
     def process(batch: DataFrame, batch_id: int) -> None:
-        valid = (
-            batch.where(is_login() & on_days(None, None))
-            .select(*schemas.USER_EVENTS.fieldNames())
-            .distinct()
-            .withColumn("date", day_of())
-        )
-        days = state.merge_raw("logins", valid)
+        valid = batch.where(is_login() & on_days(None, None))
+        days = state.append_raw("logins", valid.select(*schemas.USER_EVENTS.fieldNames(), day_of().alias("date")))
         if not days:
             return
         counts = logins.daily_logins(state.raw_days("logins", days), None, None).where(
