@@ -124,7 +124,9 @@ def transaction_batch(
         if not days:
             return
         dp, wd = state.raw_days("deposit", days), state.raw_days("withdrawals", days)
-        ms = cut_lineage(movements.movement_stats(dp, wd))
+        ms = movements.movement_stats(dp, wd)
+        if len(outputs) > 1:
+            ms = cut_lineage(ms)
         if "movement_stats" in outputs:
             state.out.write_day_set("movement_stats", ms, days)
         if "currency_flow" in outputs:
