@@ -60,9 +60,13 @@ def hot_accounts(tables: BaseTables, k: int = 10) -> DataFrame:
 
 
 def monthly_retention(tables: BaseTables) -> DataFrame:
-    """Per month of first movement and each later month: the cohort's users and those active."""
+    """Per month of first movement and each later month: the cohort's users and those active.
+
+    One row is enough to be active, so whole rows are never compared: each task keeps users and months.
+    """
     month = F.trunc(day_of(), "month").alias("month")
-    active = _valid(tables.deposit).select("user_id", month).union(_valid(tables.withdrawals).select("user_id", month)).distinct()
+    moved = [tx.where(on_days(None, None) & valid_amount()).select("user_id", month) for tx in (tables.deposit, tables.withdrawals)]
+    active = reduce(DataFrame.union, moved).distinct()
     active = active.join(cleaning.distinct_users(tables.users), "user_id", "left_semi")
     first = active.groupBy("user_id").agg(F.min("month").alias("cohort"))
     seen = active.join(first, "user_id").groupBy("cohort", "month").agg(F.count("*").alias("active_users"))

@@ -10,7 +10,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerflow.plans import questions
+from ledgerflow.plans import accounts, questions
 from ledgerflow.plans.marts import MartPlan
 from ledgerflow.sources.tables import BaseTables
 
@@ -96,3 +96,7 @@ def test_plan_does_not_grow_with_days(plan, mart):
 def test_facts_are_shuffled_once(plan):
     # One shuffle of each side serves the dedup, the counts and the join.
     assert physical(plan.movement_stats()).count("Exchange") == 2
+
+
+def test_retention_reads_no_whole_rows(plan):
+    assert "tx_status" not in physical(accounts.monthly_retention(plan.tables))
