@@ -1,7 +1,8 @@
 """Logins: daily counts and the latest login as of each day's end.
 
-A login is a ``user_events`` row named exactly ``login``, with a timestamp,
-exact repeats counted once. ``last_login`` on a day covers that day and all
+A login is a ``user_events`` row named exactly ``login``, with a timestamp.
+Exact repeats count once: logins are counted by distinct id and the latest one is a
+maximum, so repeats need no removal beforehand. ``last_login`` on a day covers that day and all
 earlier history, including history before the range being built: it is the
 larger of a per-user seed (latest login before the range) and a running
 maximum over the range's days. This replaces a rescan of the whole history
@@ -16,13 +17,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import day_of, is_login, on_days
-from ledgerflow.operators.cleaning import dedup_rows
 from ledgerflow.operators.dense import densify
 
 
 def logins(events: DataFrame, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
-    """Distinct login rows whose day is in ``[start, end]`` (open bounds allowed)."""
-    return dedup_rows(events.where(is_login() & on_days(start, end)))
+    """Login rows, repeats included, whose day is in ``[start, end]`` (open bounds allowed)."""
+    return events.where(is_login() & on_days(start, end))
 
 
 def daily_logins(events: DataFrame, start: dt.date | None, end: dt.date | None) -> DataFrame:

@@ -10,6 +10,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerflow.operators import logins
 from ledgerflow.plans import accounts, questions
 from ledgerflow.plans.marts import MartPlan
 from ledgerflow.sources.tables import BaseTables
@@ -100,3 +101,7 @@ def test_facts_are_shuffled_once(plan):
 
 def test_retention_reads_no_whole_rows(plan):
     assert "tx_status" not in physical(accounts.monthly_retention(plan.tables))
+
+
+def test_latest_logins_are_reduced_before_the_shuffle(plan):
+    assert physical(logins.last_login_before(plan.tables.user_events, START)).count("Exchange") == 1
