@@ -29,7 +29,8 @@ def daily_logins(events: DataFrame, start: dt.date | None, end: dt.date | None)
     """Per (user_id, date): distinct non-NULL login ids and the day's latest login."""
     return (
         logins(events, start, end)
-        .withColumn("date", day_of())
+        .select("user_id", day_of().alias("date"), "id", "event_timestamp")
+        .repartition("user_id", "date")
         .groupBy("user_id", "date")
         .agg(
             F.count_distinct("id").alias("num_login"),

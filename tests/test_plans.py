@@ -95,8 +95,10 @@ def test_plan_does_not_grow_with_days(plan, mart):
 
 
 def test_facts_are_shuffled_once(plan):
+    tables = plan.tables
     # One shuffle of each side serves the dedup, the counts and the join.
     assert physical(plan.movement_stats()).count("Exchange") == 2
+    assert physical(logins.daily_logins(tables.user_events, START, END)).count("Exchange") == 1
 
 
 def test_retention_reads_no_whole_rows(plan):
