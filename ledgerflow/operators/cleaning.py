@@ -17,6 +17,31 @@ def dedup_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+#: Slots of the bitmap in which rows that may be repeated are marked: 32 MB at most.
+_SLOTS = 1 << 28
+
+
+def dedup_stored_rows(df: DataFrame) -> DataFrame:
+    """Keep one copy of rows that are equal in every column, for stored tables in which most rows occur once.
+
+    Only hashes of the rows are shuffled to find repeated ones, which are marked in a bitmap of fixed
+    size. Rows that fall on a mark are compared in full; the others are unique and stay where they are read.
+    """
+    row_hash = F.xxhash64(*df.columns)
+    repeated = df.groupBy(row_hash.alias("_hash")).agg(F.count("*").alias("_rows")).where("_rows > 1")
+    slot = F.pmod(F.col("_hash"), F.lit(_SLOTS)) + 1
+    marks = repeated.groupBy(F.bitmap_bucket_number(slot).alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("_marks")
+    )
+    hashed = df.withColumn("_hash", row_hash).withColumn("_bucket", F.bitmap_bucket_number(slot))
+    position = F.bitmap_bit_position(slot)
+    octet = F.conv(F.hex(F.substring("_marks", (F.floor(position / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = F.coalesce(octet.bitwiseAND(F.pow(F.lit(2), position % 8).cast("int")) != 0, F.lit(False))
+    found = hashed.join(F.broadcast(marks), "_bucket", "left").withColumn("_marked", marked)
+    once = found.where(~F.col("_marked")).select(df.columns)
+    return once.unionByName(dedup_rows(found.where("_marked").select(df.columns)))
+
+
 def drop_all_null_rows(df: DataFrame) -> DataFrame:
     """Remove rows that are NULL in every column; partly NULL rows and NaN stay."""
     return df.where(~all_null(df))

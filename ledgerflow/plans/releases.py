@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
-from ledgerflow.operators.cleaning import clean_rows
+from ledgerflow.operators.cleaning import dedup_stored_rows, drop_all_null_rows
 from ledgerflow.sources import versions
 from ledgerflow.sources.tables import BaseTables
 
@@ -18,7 +18,7 @@ def publish_release(spark: SparkSession, folder: str, tables: BaseTables, releas
 
     Publishing a release again changes nothing; after a stop, publish it anew.
     """
-    cleaned = ((name, clean_rows(tables.table(name))) for name in schemas.BASE_TABLES)
+    cleaned = ((name, dedup_stored_rows(drop_all_null_rows(tables.table(name)))) for name in schemas.BASE_TABLES)
     versions.publish(spark, folder, cleaned, release)
 
 

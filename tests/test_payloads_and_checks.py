@@ -10,6 +10,7 @@ from conftest import ts
 
 from ledgerflow import schemas
 from ledgerflow.operators import payloads, quality
+from ledgerflow.operators.cleaning import dedup_stored_rows
 from ledgerflow.operators.movements import valid_transactions
 
 # Invented roster responses, including broken ones.
@@ -122,3 +123,11 @@ def test_day_filter_reaches_scan(spark, tmp_path):
     plan = plan_text(df)
     assert "GreaterThanOrEqual(event_timestamp" in plan and "LessThan(event_timestamp" in plan
     assert "GreaterThan(amount,0.0)" in plan
+
+
+def test_stored_rows_are_kept_once(spark):
+    df = deposit_df(spark).union(spark.createDataFrame([(9, None, "u1", 0.0, "mxn", None), (9, None, "u1", -0.0, "mxn", None)], schemas.DEPOSIT))
+    once = dedup_stored_rows(df)
+    assert sorted(map(repr, once.collect())) == sorted(map(repr, df.distinct().collect()))
+    # Rows that occur once are not shuffled: one part of the result has no exchange of whole rows.
+    assert "hashpartitioning(id" not in plan_text(once).split("Union")[0]
