@@ -45,14 +45,15 @@ def all_null_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def primary_key_violations(df: DataFrame, table_name: str, key: str = "id") -> DataFrame:
-    """Keys that are NULL or carried by two or more distinct rows, with their row count."""
-    return (
-        clean_rows(df)
-        .groupBy(key)
-        .agg(F.count("*").alias("distinct_rows"))
-        .where(F.col(key).isNull() | (F.col("distinct_rows") >= 2))
-        .select(F.lit(table_name).alias("table_name"), key, "distinct_rows")
-    )
+    """Keys that are NULL or carried by two or more distinct rows, with their row count.
+
+    Rows are dealt by key before they are compared: nearly all differ, so a task that
+    compared the rows it reads would hold them all. Rows without a key are compared where they are read.
+    """
+    keyed = clean_rows(df.where(F.col(key).isNotNull()).repartition(key))
+    repeated = keyed.groupBy(key).agg(F.count("*").alias("distinct_rows")).where(F.col("distinct_rows") >= 2)
+    keyless = clean_rows(df.where(F.col(key).isNull())).groupBy(key).agg(F.count("*").alias("distinct_rows"))
+    return repeated.unionByName(keyless).select(F.lit(table_name).alias("table_name"), key, "distinct_rows")
 
 
 def orphan_references(

@@ -10,7 +10,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import logins
+from ledgerflow.operators import logins, quality
 from ledgerflow.plans import accounts, questions
 from ledgerflow.plans.marts import MartPlan
 from ledgerflow.sources.tables import BaseTables
@@ -107,3 +107,8 @@ def test_retention_reads_no_whole_rows(plan):
 
 def test_latest_logins_are_reduced_before_the_shuffle(plan):
     assert physical(logins.last_login_before(plan.tables.user_events, START)).count("Exchange") == 1
+
+
+def test_key_check_compares_rows_once_dealt_by_key(plan):
+    text = physical(quality.primary_key_violations(plan.tables.deposit, "deposit"))
+    assert text.count("REPARTITION_BY_COL") == 1
