@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerflow import schemas
 from ledgerflow.functions.columns import valid_amount
 from ledgerflow.operators.cleaning import all_null, clean_rows, dedup_rows, distinct_users
+from ledgerflow.session import cut_lineage
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -59,15 +60,18 @@ def primary_key_violations(df: DataFrame, table_name: str, key: str = "id") -> D
 def orphan_references(
     df: DataFrame, users: DataFrame, table_name: str, key: str = "user_id"
 ) -> DataFrame:
-    """Non-NULL user ids not in ``users``, with the number of distinct rows naming each."""
-    per_user = (
-        dedup_rows(df)
-        .where(F.col(key).isNotNull())
+    """Non-NULL user ids not in ``users``, with the number of distinct rows naming each.
+
+    The unknown ids are found and stored first. They are few, so the facts are joined with
+    them where they are read, and only rows of unknown users are shuffled and compared.
+    """
+    named = df.select(key).where(F.col(key).isNotNull()).distinct()
+    unknown = cut_lineage(named.join(distinct_users(users), key, "left_anti"))
+    return (
+        dedup_rows(df.join(unknown, key, "left_semi"))
         .groupBy(key)
         .agg(F.count("*").alias("rows"))
-    )
-    return per_user.join(distinct_users(users), key, "left_anti").select(
-        F.lit(table_name).alias("table_name"), key, "rows"
+        .select(F.lit(table_name).alias("table_name"), key, "rows")
     )
 
 

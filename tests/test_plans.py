@@ -112,3 +112,9 @@ def test_latest_logins_are_reduced_before_the_shuffle(plan):
 def test_key_check_compares_rows_once_dealt_by_key(plan):
     text = physical(quality.primary_key_violations(plan.tables.deposit, "deposit"))
     assert text.count("REPARTITION_BY_COL") == 1
+
+
+def test_only_rows_of_unknown_users_are_compared(plan):
+    text = physical(quality.orphan_references(plan.tables.deposit, plan.tables.users, "deposit"))
+    whole_rows = text.index("tx_status")
+    assert "LeftSemi" in text[whole_rows:]
