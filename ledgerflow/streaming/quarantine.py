@@ -9,11 +9,12 @@ State, all under one root folder and written per micro-batch ``N``:
 
 * ``clean/batch_id=N`` and ``quarantine/batch_id=N``: the batch's lines, split
   by outcome. A replayed batch overwrites its own folders, so it adds nothing.
-* ``rows/bucket=K/batch_id=N``: the distinct typed rows with an id, by a hash
-  bucket of the id. A batch reads only the buckets of its own ids to find
+* ``rows/batch_id=N``: the typed rows with an id that no earlier batch held, sorted by
+  a hash bucket of the id. A batch looks only for the buckets of its own ids to find
   which of them now carry two different rows.
-* ``retracted/batch_id=N``: ids that became repeated in batch ``N``. Their
-  earlier lines count as quarantined for that reason when the tables are read.
+
+An id that becomes repeated has a line quarantined for that in the batch that shows it.
+When the tables are read, all earlier lines of the id count as quarantined for it too.
 
 Work per batch follows the batch and the index buckets it touches; earlier lines
 are neither read nor rewritten. Each landed line ends in exactly one of the clean
@@ -31,7 +32,7 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 from ledgerflow import schemas
 from ledgerflow.session import cut_lineage
 from ledgerflow.sources import snapshots
-from ledgerflow.sources.tables import read_or_empty
+from ledgerflow.sources.tables import read_if_present, read_or_empty
 
 # Hash buckets of the id index. A batch reads the buckets its ids fall in, so
 # more buckets mean less of the index read per batch; size it to the history.
@@ -53,50 +54,39 @@ def quarantine_batch(
     root: str, table: str, known_users: DataFrame | None, buckets: int
 ) -> Callable:
     names = snapshots.FIELDS[table]
-    line_schema = _line_schema(table)
+    index_schema = StructType(
+        list(schemas.BASE_TABLES[table].fields)
+        + [StructField("bucket", IntegerType()), StructField("batch_id", LongType())]
+    )
 
     def process(files: DataFrame, batch_id: int) -> None:
         spark = files.sparkSession
         parsed = cut_lineage(snapshots.parse_lines(snapshots.numbered_lines(files), table))
-        newly = None
-        repeated_now = None
+        repeated = None
         if "id" in names:
-            keyed = parsed.where(F.col("id").isNotNull()).withColumn("bucket", _bucket(buckets))
-            touched = sorted(r.bucket for r in keyed.select("bucket").distinct().collect())
-            index_schema = StructType(
-                list(schemas.BASE_TABLES[table].fields)
-                + [StructField("bucket", IntegerType()), StructField("batch_id", LongType())]
-            )
-            earlier = (
-                read_or_empty(spark, f"{root}/rows", index_schema)
-                .where(F.col("bucket").isin(touched) & (F.col("batch_id") < F.lit(batch_id)))
-                .select(*names)
-                .distinct()
-            )
-            batch_rows = keyed.select(*names).distinct()
-            (
-                batch_rows.subtract(earlier)
-                .withColumn("bucket", _bucket(buckets))
-                .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("bucket", "batch_id")
-                .parquet(f"{root}/rows")
-            )
-            seen = earlier.join(batch_rows.select("id").distinct(), "id", "left_semi")
-            repeated_now = cut_lineage(
-                seen.unionByName(batch_rows).distinct().groupBy("id").count().where(F.col("count") >= 2).select("id")
-            )
-            repeated_before = seen.groupBy("id").count().where(F.col("count") >= 2).select("id")
-            newly = cut_lineage(repeated_now.join(repeated_before, "id", "left_anti"))
-
-        checked = snapshots.check_parsed(parsed, table, known_users, repeated_ids=repeated_now)
+            keyed = parsed.where(F.col("id").isNotNull())
+            rows = keyed.select(*names).distinct()
+            earlier = read_if_present(spark, f"{root}/rows", index_schema)
+            if earlier is not None:
+                ids = keyed.select("id").distinct()
+                touched = [r.bucket for r in ids.select(_bucket(buckets).alias("bucket")).distinct().collect()]
+
+                def of_batch(index: DataFrame) -> DataFrame:
+                    return index.where(F.col("bucket").isin(touched)).join(ids, "id", "left_semi")
+
+                earlier = of_batch(earlier.where(F.col("batch_id") < F.lit(batch_id)))
+                rows = rows.subtract(earlier.select(*names))
+            rows = rows.withColumn("bucket", _bucket(buckets)).sortWithinPartitions("bucket")
+            rows.write.mode("overwrite").parquet(f"{root}/rows/batch_id={batch_id}")
+            # The index holds each typed row once, so two rows of an id differ.
+            index = read_or_empty(spark, f"{root}/rows", index_schema).where(F.col("batch_id") <= F.lit(batch_id))
+            counts = (index if earlier is None else of_batch(index)).groupBy("id").count()
+            repeated = cut_lineage(counts.where(F.col("count") >= 2).select("id"))
+
+        checked = cut_lineage(snapshots.check_parsed(parsed, table, known_users, repeated_ids=repeated))
         clean = checked.where(F.size("reasons") == 0).select("file_name", "line_no", "line", *names)
         bad = checked.where(F.size("reasons") > 0)
         bad = bad.select("file_name", "line_no", "line", "reasons", (F.col("id") if "id" in names else F.lit(None).cast("bigint")).alias("id"))
-        if newly is not None:
-            # Readers move earlier lines of ids that became repeated to the quarantine.
-            newly.write.mode("overwrite").parquet(f"{root}/retracted/batch_id={batch_id}")
         clean.write.mode("overwrite").parquet(f"{root}/clean/batch_id={batch_id}")
         bad.write.mode("overwrite").parquet(f"{root}/quarantine/batch_id={batch_id}")
 
@@ -129,13 +119,17 @@ def run_quarantine_stream(
     return query
 
 
+def _repeated_ids(spark: SparkSession, root: str) -> DataFrame:
+    lines = read_or_empty(spark, f"{root}/quarantine", _QUARANTINE_SCHEMA)
+    return lines.where(F.array_contains("reasons", "repeated_id")).select("id").distinct()
+
+
 def read_clean(spark: SparkSession, root: str, table: str = "deposit") -> DataFrame:
     """The clean table: distinct typed rows of clean lines whose id never became repeated."""
     names = snapshots.FIELDS[table]
     lines = read_or_empty(spark, f"{root}/clean", _line_schema(table))
     if "id" in names:
-        retracted = read_or_empty(spark, f"{root}/retracted", "id BIGINT")
-        lines = lines.join(retracted, "id", "left_anti")
+        lines = lines.join(_repeated_ids(spark, root), "id", "left_anti")
     return lines.select(*names).distinct()
 
 
@@ -143,7 +137,7 @@ def read_quarantine(spark: SparkSession, root: str, table: str = "deposit") -> D
     """Every quarantined line with all its reasons, those that later files gave it included."""
     lines = read_or_empty(spark, f"{root}/quarantine", _QUARANTINE_SCHEMA)
     if "id" in snapshots.FIELDS[table]:
-        repeated = read_or_empty(spark, f"{root}/retracted", "id BIGINT").distinct().withColumn("repeated", F.lit(True))
+        repeated = _repeated_ids(spark, root).withColumn("repeated", F.lit(True))
         clean = read_or_empty(spark, f"{root}/clean", _line_schema(table)).join(repeated, "id", "left_semi")
         clean = clean.select("file_name", "line_no", "line", F.array().cast("array<string>").alias("reasons"), "id")
         known = F.coalesce("repeated", F.lit(False)) & ~F.array_contains("reasons", "repeated_id")

@@ -12,6 +12,7 @@ from conftest import rows, ts
 
 from ledgerflow import schemas
 from ledgerflow.operators import movements
+from ledgerflow.sources import snapshots
 from ledgerflow.streaming import daily, last_login, quarantine
 
 DEPOSIT_ARRIVALS = [
@@ -132,3 +133,20 @@ def test_quarantine_stream_rejudges_earlier_lines(spark, tmp_path):
         ("landing/deposit/b.csv", 2, ("repeated_id",)),
         ("landing/deposit/b.csv", 4, ("repeated_id",)),
     ]
+
+
+def test_quarantine_batch_writes_few_files_and_can_be_replayed(spark, tmp_path):
+    # Made-up landed files: ids 1 to 300, of which the second repeats id 300 with another amount.
+    folder, root = tmp_path / "landing" / "deposit", str(tmp_path / "state")
+    os.makedirs(folder)
+    row = "{},2024-01-01 10:00:00,u1,{},mxn,complete\n"
+    (folder / "a.csv").write_text("id\n" + "".join(row.format(i, 5.0) for i in range(1, 301)))
+    (folder / "b.csv").write_text("id\n" + row.format(300, 6.0) + row.format(301, 6.0) + row.format(1, 5.0))
+    take_in = quarantine.quarantine_batch(root, "deposit", spark.createDataFrame([("u1",)], schemas.USERS), 64)
+    for batch_id, name in [(0, "a.csv"), (0, "a.csv"), (1, "b.csv"), (1, "b.csv")]:
+        take_in(snapshots.with_position(spark.read.text(str(folder / name))), batch_id)
+    assert sorted(r.id for r in quarantine.read_clean(spark, root).collect()) == [*range(1, 300), 301]
+    bad = sorted((r.file_name, r.line_no, tuple(r.reasons)) for r in quarantine.read_quarantine(spark, root).collect())
+    assert bad == [("landing/deposit/a.csv", 301, ("repeated_id",)), ("landing/deposit/b.csv", 2, ("repeated_id",))]
+    # The files of a batch follow its tasks, not the buckets of its ids.
+    assert sum(f.endswith(".parquet") for _, _, files in os.walk(root) for f in files) < 40
