withdrawal_last_login: shuffle withdrawals and logins once, by account and hour

Symptom: the job shuffled seven times the size of the tables it reads.
Evidence: on 0.09 GB, 641 MB of shuffle written and read and 14.9 million rows read; 11 exchanges, as repeats were removed, hours built and results joined back each with a shuffle of its own.
Fix: both tables are dealt by account and hour once; removing repeats, comparing times and finding each hour's latest login follow in place, and only one row an hour goes on to the account.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 960 -> 562 s, shuffle 7.64 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 1.14 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 570 -> 377 MB; at 6 GB of input CPU 3851 -> 2096 s, shuffle 47.97 -> 15.25 GB, spill 0.00 -> 0.00 GB, read 11.88 -> 6.84 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 436 -> 361 MB; with hot keys, at 1 GB of input CPU 842 -> 532 s, shuffle 6.85 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 1.12 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 671 -> 411 MB.

@@ -81,25 +81,29 @@ def withdrawal_last_login(withdrawals: DataFrame, events: DataFrame) -> DataFram
 
     A running maximum in two levels: first within every hour of an account, where logins
     and withdrawals are compared by time, then from hour to hour, by one row each. An
-    account with a large share of all rows is thus spread over tasks by the hour.
+    account with a large share of all rows is thus spread over tasks by the hour. Whole
+    rows are shuffled once, by account and hour; what follows within an hour stays in place.
     """
     hour = [day_of().alias("date"), F.hour("event_timestamp").alias("hour")]
     account_hour = ["user_id", "date", "hour"]
-    valid = _valid(withdrawals).select("*", *hour)
-    logins = events.where(is_login() & F.col("event_timestamp").isNotNull() & F.col("user_id").isNotNull())
-    logins = logins.select("user_id", *hour, F.col("event_timestamp").alias("login")).distinct()
-    paid = valid.where("user_id is not null").select(*account_hour, "event_timestamp").distinct()
-
-    latest = F.max("login").alias("latest")
-    hours = logins.groupBy(*account_hour).agg(latest).unionByName(paid.select(*account_hour).distinct(), allowMissingColumns=True)
-    hours = hours.groupBy(*account_hour).agg(F.max("latest").alias("latest"))
+    paid = withdrawals.where(on_days(None, None) & valid_amount()).select("*", *hour)
+    valid = cleaning.dedup_rows(paid.repartition(*account_hour))
+    # Renamed before the shuffle, the columns are read alike by both uses below, so Spark shuffles the logins once.
+    logins = events.where(is_login() & on_days(None, None) & F.col("user_id").isNotNull())
+    logins = logins.select(F.col("user_id").alias("account"), F.col("event_timestamp").alias("login"), *hour).repartition("account", "date", "hour")
+    logins = logins.select(F.col("account").alias("user_id"), "date", "hour", "login")
+
+    moments = valid.unionByName(logins.withColumn("event_timestamp", F.col("login")), allowMissingColumns=True)
+    so_far = Window.partitionBy(*account_hour).orderBy("event_timestamp").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    same_hour = moments.withColumn("recent", F.max("login").over(so_far)).where("login is null")
+
+    asked = paid.where("user_id is not null").select(*account_hour).distinct()
+    hours = asked.unionByName(logins, allowMissingColumns=True).groupBy(*account_hour)
+    hours = hours.agg(F.max("login").alias("latest"), F.bool_or(F.col("login").isNull()).alias("asked"))
     before = Window.partitionBy("user_id").orderBy("date", "hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = hours.select(*account_hour, F.max("latest").over(before).alias("earlier"))
+    earlier = hours.withColumn("earlier", F.max("latest").over(before)).where("asked").select(*account_hour, "earlier")
 
-    moments = logins.withColumn("event_timestamp", F.col("login")).unionByName(paid, allowMissingColumns=True)
-    so_far = Window.partitionBy(*account_hour).orderBy("event_timestamp").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    same_hour = moments.select(*account_hour, "event_timestamp", F.max("login").over(so_far).alias("recent")).distinct()
-    found = valid.join(same_hour, [*account_hour, "event_timestamp"], "left").join(hours, account_hour, "left")
+    found = same_hour.join(earlier, account_hour, "left")
     last = F.coalesce("recent", "earlier")
     since = F.floor(F.timestamp_diff("MICROSECOND", last, F.col("event_timestamp")) / 1_000_000)
     return found.select("id", "event_timestamp", "user_id", "amount", "currency", last.alias("last_login"), since.cast("long").alias("seconds_since_login"))

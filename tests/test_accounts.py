@@ -68,6 +68,19 @@ def test_withdrawal_last_login_of_a_busy_account(spark):
     assert {r.id: (r.last_login, r.seconds_since_login) for r in got.collect()} == want
 
 
+def test_withdrawal_last_login_of_odd_rows(spark):
+    noon, later = ts("2024-03-10 12:00:00"), ts("2024-03-10 12:30:00")
+    paid = [(1, noon, "u1", 5.0, "app", "mxn", "complete")] * 2  # a copy counts once
+    paid += [(1, noon, "u1", 5.0, "web", "mxn", "complete"), (2, noon, None, 5.0, "app", None, None), (None, later, "u1", 5.0, None, None, None)]
+    paid += [(3, None, "u1", 5.0, "app", "mxn", "complete"), (4, noon, "u1", float("nan"), "app", "mxn", "complete"), (5, noon, "u1", None, "app", "mxn", "complete")]
+    logins = [(1, ts("2024-03-09 23:00:00"), "u1", "login")] * 2 + [(2, ts("2024-03-10 12:10:00"), "u1", "login"), (3, noon, None, "login"), (4, None, "u1", "login"), (5, noon, "u1", None)]
+    got = accounts.withdrawal_last_login(spark.createDataFrame(paid, schemas.WITHDRAWALS), spark.createDataFrame(logins, schemas.USER_EVENTS))
+    assert rows(got.select("id", "user_id", "last_login", "seconds_since_login")) == [
+        (None, "u1", ts("2024-03-10 12:10:00"), 1200), (1, "u1", ts("2024-03-09 23:00:00"), 46800),
+        (1, "u1", ts("2024-03-09 23:00:00"), 46800), (2, None, None, None),
+    ]
+
+
 def test_answers_from_stored_marts(spark, golden, tmp_path):
     store = MartStore(spark, str(tmp_path / "marts"))
     pipeline.build_range(store, golden, GOLDEN_START, GOLDEN_END)

@@ -118,3 +118,13 @@ def test_only_rows_of_unknown_users_are_compared(plan):
     text = physical(quality.orphan_references(plan.tables.deposit, plan.tables.users, "deposit"))
     whole_rows = text.index("tx_status")
     assert "LeftSemi" in text[whole_rows:]
+
+
+def test_payouts_and_logins_are_shuffled_once(spark, plan):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the plan then shows which shuffles are shared
+    try:
+        text = physical(accounts.withdrawal_last_login(plan.tables.withdrawals, plan.tables.user_events))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    # Withdrawals, logins, hours with withdrawals, hours to accounts and back.
+    assert text.count("Exchange hashpartitioning") == 5 and text.count("ReusedExchange") == 1
