release_tables: look up repeated rows by one number instead of copying 4 KB a row

Symptom: publishing a release costs far more CPU than reading and writing its tables.
Evidence: on 0.13 GB, 923 CPU seconds a GB; the two passes that keep unique rows and compare marked ones copied a 4 KB piece of the bitmap for every row and turned one byte of it into text and back.
Fix: the marks are arrays of 64-bit numbers, which a row reads in place.
Effect: at 1 GB of input CPU 2022 -> 1477 s, shuffle 2.26 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 9.09 -> 9.09 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 538 -> 503 MB; at 6 GB of input CPU 9007 -> 6218 s, shuffle 13.79 -> 13.81 GB, spill 0.00 -> 0.00 GB, read 54.56 -> 54.56 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 575 -> 537 MB; with hot keys, at 1 GB of input CPU 1948 -> 1349 s, shuffle 2.24 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 8.95 -> 8.95 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 538 -> 503 MB.

@@ -17,8 +17,8 @@ def dedup_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-#: Slots of the bitmap in which rows that may be repeated are marked: 32 MB at most.
-_SLOTS = 1 << 28
+#: Groups of 64 words of 64 bits in which rows that may be repeated are marked: about 32 MB at most.
+_GROUPS = 1 << 16
 
 
 def dedup_stored_rows(df: DataFrame) -> DataFrame:
@@ -26,18 +26,21 @@ def dedup_stored_rows(df: DataFrame) -> DataFrame:
 
     Only hashes of the rows are shuffled to find repeated ones, which are marked in a bitmap of fixed
     size. Rows that fall on a mark are compared in full; the others are unique and stay where they are read.
+    Each row looks up one number of the bitmap, so no part of it is copied for a row.
     """
     row_hash = F.xxhash64(*df.columns)
+    group = F.pmod(F.shiftright("_hash", 12), F.lit(_GROUPS)).alias("_group")
+    word = F.pmod(F.shiftright("_hash", 6), F.lit(64)).cast("int").alias("_word")
+    bit = F.pmod("_hash", F.lit(64)).cast("int").alias("_bit")
+
     repeated = df.groupBy(row_hash.alias("_hash")).agg(F.count("*").alias("_rows")).where("_rows > 1")
-    slot = F.pmod(F.col("_hash"), F.lit(_SLOTS)) + 1
-    marks = repeated.groupBy(F.bitmap_bucket_number(slot).alias("_bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("_marks")
-    )
-    hashed = df.withColumn("_hash", row_hash).withColumn("_bucket", F.bitmap_bucket_number(slot))
-    position = F.bitmap_bit_position(slot)
-    octet = F.conv(F.hex(F.substring("_marks", (F.floor(position / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    marked = F.coalesce(octet.bitwiseAND(F.pow(F.lit(2), position % 8).cast("int")) != 0, F.lit(False))
-    found = hashed.join(F.broadcast(marks), "_bucket", "left").withColumn("_marked", marked)
+    words = repeated.select(group, word, bit).repartition("_group").groupBy("_group", "_word").agg(F.expr("bit_or(shiftleft(1L, _bit))").alias("_bits"))
+    by_word = words.groupBy("_group").agg(F.map_from_entries(F.collect_list(F.struct("_word", "_bits"))).alias("_words"))
+    marks = by_word.select("_group", F.expr("transform(sequence(0, 63), w -> coalesce(try_element_at(_words, w), 0L))").alias("_marks"))
+
+    hashed = df.withColumn("_hash", row_hash).select("*", group)
+    marked = F.coalesce(F.getbit(F.get("_marks", word), bit) == 1, F.lit(False))
+    found = hashed.join(F.broadcast(marks), "_group", "left").withColumn("_marked", marked)
     once = found.where(~F.col("_marked")).select(df.columns)
     return once.unionByName(dedup_rows(found.where("_marked").select(df.columns)))
 

@@ -131,3 +131,12 @@ def test_stored_rows_are_kept_once(spark):
     assert sorted(map(repr, once.collect())) == sorted(map(repr, df.distinct().collect()))
     # Rows that occur once are not shuffled: one part of the result has no exchange of whole rows.
     assert "hashpartitioning(id" not in plan_text(once).split("Union")[0]
+
+
+def test_repeated_rows_are_found_wherever_their_mark_lies(spark):
+    df = spark.range(20_000).selectExpr("id", "if(id % 7 = 0, null, string(id)) AS name")
+    once = dedup_stored_rows(df.union(df.where("id % 3 = 0")).union(df.where("id = 6")))
+    assert once.count() == 20_000 and once.distinct().count() == 20_000
+    # A row looks up one number; taking a byte out of binary marks would copy them for every row.
+    text = plan_text(once)
+    assert "getbit(" in text and "substring(" not in text
