@@ -1,8 +1,8 @@
 """Audit of stored marts: which days no longer agree with the raw tables.
 
-Every mart is computed afresh and compared with what is stored, row by row. Both
-sides meet in one aggregation on all columns but the amounts, so a mart is shuffled
-once and a row stored many times is folded before it moves.
+Every mart is computed afresh and compared with what is stored, row by row. Rows equal
+in every column cancel out in a plain sum; only those left over are compared by tolerance.
+Both steps follow one shuffle on all columns but the amounts.
 """
 
 from __future__ import annotations
@@ -37,14 +37,15 @@ def compare_days(expected: DataFrame, stored: DataFrame) -> DataFrame:
     """
     amounts = [f.name for f in expected.schema if f.dataType.simpleString() == "double"]
     exact = [c for c in expected.columns if c not in amounts]
+    both = expected.withColumn("copies", F.lit(-1)).unionByName(stored.withColumn("copies", F.lit(1)))
+    # What is left of equal rows: below zero if one is missing, above if too many are stored.
+    left = both.repartition(*exact).groupBy(*expected.columns).agg(F.sum("copies").alias("copies")).where("copies <> 0")
     values = F.struct(F.lit(0).alias("_"), *amounts)
-    is_stored = F.col("is_stored")
-    both = expected.withColumn("is_stored", F.lit(False)).unionByName(stored.withColumn("is_stored", F.lit(True)))
     # Collected sets leave NULLs out. They hold the versions of one row, not its copies.
-    rows = both.groupBy(*exact).agg(
-        F.collect_set(F.when(~is_stored, values)).alias("want"),
-        F.collect_set(F.when(is_stored, values)).alias("have"),
-        F.count_if(is_stored).alias("n_have"),
+    rows = left.groupBy(*exact).agg(
+        F.collect_set(F.when(F.col("copies") < 0, values)).alias("want"),
+        F.collect_set(F.when(F.col("copies") > 0, values)).alias("have"),
+        F.sum(F.greatest("copies", F.lit(0))).alias("n_have"),
     )
 
     def stored_too(want: Column) -> Column:

@@ -42,3 +42,14 @@ def test_amounts_match_within_the_tolerance(spark):
     want = spark.createDataFrame([(day, "a", 100.0), (day, "b", 100.0), (day, "c", 0.0), (day, None, 1.0), (day, None, 2.0)], columns)
     have = spark.createDataFrame([(day, "a", 100.00000000001), (day, "b", 100.001), (day, "c", None), (day, None, 2.0)], columns)
     assert rows(audit.compare_days(want, have)) == [(day, 3, 2)]
+
+
+def test_equal_rows_cancel_out_before_the_rest_is_compared(spark):
+    columns = "date date, currency string, amount double"
+    first, second = D(2020, 1, 1), D(2020, 1, 2)
+    near, nan = 1.0 + 1e-12, float("nan")
+    want = spark.createDataFrame([(first, "a", 1.0), (first, "a", near), (second, None, None), (second, "b", nan), (second, "c", 1.0)], columns)
+    have = spark.createDataFrame([(first, "a", 1.0), (second, None, None), (second, "b", nan), (second, "b", nan), (second, "c", near), (second, "c", near)], columns)
+    # A stored row matches one row at most, whether equal or near; a second copy is extra.
+    assert rows(audit.compare_days(want, have)) == [(first, 1, 0), (second, 0, 2)]
+    assert rows(audit.compare_days(want.select("date", "currency").distinct(), have.select("date", "currency").where("currency <> 'a'"))) == [(first, 1, 0), (second, 1, 2)]
